@@ -204,5 +204,10 @@ def with_decoded(
     short = F.col(p + "short")
     lat_col = F.when(short, _centre(F.col(p + "lat_r"), F.col(p + "lat_size"), LAT_GRID_UNITS, 90.0, 90.0)).otherwise(lat_c)
     lng_col = F.when(short, _centre(F.col(p + "lng_r"), F.col(p + "lng_size"), LNG_GRID_UNITS, 180.0, 180.0)).otherwise(lng_c)
-    out = out.withColumns({lat: F.when(ok, lat_col), lng: F.when(ok, lng_col)})
+    # The staged columns reference each other many times; if a filter were
+    # pushed below this point, substituting their definitions would expand
+    # the expression exponentially.  A guard on the (always non-negative)
+    # partition id makes the result opaque to filter pushdown at no cost.
+    barrier = F.spark_partition_id() >= 0
+    out = out.withColumns({lat: F.when(ok & barrier, lat_col), lng: F.when(ok & barrier, lng_col)})
     return out.drop(*[c for c in out.columns if c.startswith(p)])

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexscore.operators import buildings as bld
+from hexscore.operators import listings as ls
+from hexscore.operators import places as pl
 from hexscore.operators import targets as tgt
-from hexscore.operators.spatial import assign_cells
-from hexscore.settings import DEFAULT_RESOLUTION, DEFAULT_RUN
+from hexscore.session import broadcast_if_small
+from hexscore.settings import DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES
 from hexscore.sources.tables import Tables
 
 
@@ -97,3 +99,116 @@ def buildings_in_targets(spark: SparkSession, data_dir: str, run: str = DEFAULT_
 def building_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     r = RunInputs(spark, data_dir, run)
     return bld.building_features(_kept_buildings(r), r.targets)
+
+
+# ---------------------------------------------------------------- places
+
+def _read_places(r: RunInputs) -> DataFrame:
+    return pl.places_read(r.tables.places(), r.targets)
+
+
+def _located_places(r: RunInputs) -> DataFrame:
+    return pl.locate(_read_places(r), r.zones)
+
+
+def places_read(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return _read_places(RunInputs(spark, data_dir, run))
+
+
+def plus_code_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.plus_code_parse(Tables(spark, data_dir).places())
+
+
+def plus_code_decode(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    return pl.geocode(_read_places(r), r.zones).select("search_cell", "category_key", "row_no", "kind", "lat", "lng")
+
+
+def places_locate(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    return _located_places(r).select("search_cell", "category_key", "row_no", "lat", "lng", "cell", "status")
+
+
+def place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    return pl.place_features(_located_places(r), r.targets)
+
+
+def place_quality(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return pl.quality_report(_located_places(RunInputs(spark, data_dir, run)))
+
+
+def place_landing_cells(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return pl.landing_cells(_located_places(RunInputs(spark, data_dir, run)))
+
+
+def place_top_landing_cells(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, k: int = 5) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    return pl.top_landing_cells(pl.landing_cells(_located_places(r)), r.zones, k)
+
+
+def category_coverage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return pl.category_coverage(_read_places(RunInputs(spark, data_dir, run)))
+
+
+# ---------------------------------------------------------------- listings
+
+def listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.listing_names(Tables(spark, data_dir).listings()).select(
+        "search_cell", "category", "seq", "name", "category_key")
+
+
+def listing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.listing_codes(Tables(spark, data_dir).listings())
+
+
+def listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.listing_prices(Tables(spark, data_dir).listings())
+
+
+def listings_dedup_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.listings_dedup_name(Tables(spark, data_dir).listings())
+
+
+def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.listings_clean(Tables(spark, data_dir).listings())
+
+
+def duplicate_listings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.duplicate_report(Tables(spark, data_dir).listings())
+
+
+def pending_searches(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    return ls.pending_searches(r.targets, r.tables.listings(), SEARCH_CATEGORIES)
+
+
+def _located_listings(r: RunInputs, targets_only: bool) -> DataFrame:
+    clean = ls.listings_clean(r.tables.listings())
+    if targets_only:
+        clean = clean.join(broadcast_if_small(r.targets.select(F.col("cell").alias("search_cell"))),
+                           "search_cell", "left_semi")
+    return pl.locate(clean, r.zones)
+
+
+def listing_place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    located = _located_listings(r, targets_only=True)
+    cats = pl.category_columns(["pharmacies"] + [x[0] for x in located.select("category_key").distinct().collect()])
+    return pl.place_counts(located, r.targets, cats, F.col("hotel_price").cast("double"))
+
+
+def listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = RunInputs(spark, data_dir)
+    return pl.quality_report(_located_listings(r, targets_only=False))
+
+
+def run_totals(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = RunInputs(spark, data_dir, run)
+    parts = [
+        r.targets.select(F.lit("targets").alias("k")),
+        _kept_buildings(r).select(F.lit("buildings_kept").alias("k")),
+        ls.pending_searches(r.targets, r.tables.listings(), SEARCH_CATEGORIES).select(F.lit("pending_tasks").alias("k")),
+    ]
+    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return u.agg(*[F.count_if(F.col("k") == k).alias(k) for k in ("targets", "buildings_kept", "pending_tasks")])
