@@ -12,41 +12,27 @@ from pyspark.sql import functions as F
 
 from hexscore.operators import buildings as bld
 from hexscore.operators import listings as ls
+from hexscore.operators import population as pop
+from hexscore.operators import rasters as ras
+from hexscore.operators import scoring as sc
 from hexscore.operators import places as pl
 from hexscore.operators import targets as tgt
-from hexscore.session import broadcast_if_small
-from hexscore.settings import DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES
+from hexscore.session import broadcast_if_small, scratch_dir
+from hexscore.settings import DEFAULT_MODEL, DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES, ScoreModel
+from hexscore.sources import files
+from hexscore.plans import stages as st
+from hexscore.plans.stages import Inputs, Layout
 from hexscore.sources.tables import Tables
 
 
-class RunInputs:
-    """Tables of a data folder plus the cleaned targets of one run, built once."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN):
-        self.spark = spark
-        self.tables = Tables(spark, data_dir)
-        self.run = run
-        self._targets = None
-
-    @property
-    def zones(self) -> DataFrame:
-        return self.tables.zones()
-
-    @property
-    def targets(self) -> DataFrame:
-        if self._targets is None:
-            self._targets = tgt.targets_read(self.tables.target_list(), self.zones, self.run)
-        return self._targets
-
-    @property
-    def target_zones(self) -> DataFrame:
-        return tgt.target_zones(self.targets, self.zones)
+def _inputs(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> Inputs:
+    return Inputs(Tables(spark, data_dir), run)
 
 
 # ---------------------------------------------------------------- targets
 
 def targets_read(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return RunInputs(spark, data_dir, run).targets
+    return _inputs(spark, data_dir, run).targets
 
 
 def targets_validate(spark: SparkSession, data_dir: str, run: str = "r00_retry",
@@ -66,17 +52,17 @@ def cell_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_centres(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return tgt.cell_centres(r.targets, r.zones)
 
 
 def cell_boundaries(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return tgt.cell_boundaries(r.targets, r.zones)
 
 
 def target_bounds(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return tgt.target_bounds(r.targets, r.zones)
 
 
@@ -87,32 +73,31 @@ def building_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return bld.building_cells(t.buildings(), t.zones())
 
 
-def _kept_buildings(r: RunInputs) -> DataFrame:
-    box = tgt.pruning_box(r.targets, r.zones)
-    return bld.buildings_in_targets(r.tables.buildings(), r.target_zones, box=box)
+def _kept_buildings(r: Inputs) -> DataFrame:
+    return st.kept_buildings(r)
 
 
 def buildings_in_targets(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return _kept_buildings(RunInputs(spark, data_dir, run))
+    return _kept_buildings(_inputs(spark, data_dir, run))
 
 
 def building_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return bld.building_features(_kept_buildings(r), r.targets)
 
 
 # ---------------------------------------------------------------- places
 
-def _read_places(r: RunInputs) -> DataFrame:
+def _read_places(r: Inputs) -> DataFrame:
     return pl.places_read(r.tables.places(), r.targets)
 
 
-def _located_places(r: RunInputs) -> DataFrame:
+def _located_places(r: Inputs) -> DataFrame:
     return pl.locate(_read_places(r), r.zones)
 
 
 def places_read(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return _read_places(RunInputs(spark, data_dir, run))
+    return _read_places(_inputs(spark, data_dir, run))
 
 
 def plus_code_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,35 +105,35 @@ def plus_code_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plus_code_decode(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return pl.geocode(_read_places(r), r.zones).select("search_cell", "category_key", "row_no", "kind", "lat", "lng")
 
 
 def places_locate(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return _located_places(r).select("search_cell", "category_key", "row_no", "lat", "lng", "cell", "status")
 
 
 def place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return pl.place_features(_located_places(r), r.targets)
 
 
 def place_quality(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return pl.quality_report(_located_places(RunInputs(spark, data_dir, run)))
+    return pl.quality_report(_located_places(_inputs(spark, data_dir, run)))
 
 
 def place_landing_cells(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return pl.landing_cells(_located_places(RunInputs(spark, data_dir, run)))
+    return pl.landing_cells(_located_places(_inputs(spark, data_dir, run)))
 
 
 def place_top_landing_cells(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, k: int = 5) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return pl.top_landing_cells(pl.landing_cells(_located_places(r)), r.zones, k)
 
 
 def category_coverage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    return pl.category_coverage(_read_places(RunInputs(spark, data_dir, run)))
+    return pl.category_coverage(_read_places(_inputs(spark, data_dir, run)))
 
 
 # ---------------------------------------------------------------- listings
@@ -179,11 +164,11 @@ def duplicate_listings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_searches(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     return ls.pending_searches(r.targets, r.tables.listings(), SEARCH_CATEGORIES)
 
 
-def _located_listings(r: RunInputs, targets_only: bool) -> DataFrame:
+def _located_listings(r: Inputs, targets_only: bool) -> DataFrame:
     clean = ls.listings_clean(r.tables.listings())
     if targets_only:
         clean = clean.join(broadcast_if_small(r.targets.select(F.col("cell").alias("search_cell"))),
@@ -192,19 +177,19 @@ def _located_listings(r: RunInputs, targets_only: bool) -> DataFrame:
 
 
 def listing_place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     located = _located_listings(r, targets_only=True)
     cats = pl.category_columns(["pharmacies"] + [x[0] for x in located.select("category_key").distinct().collect()])
     return pl.place_counts(located, r.targets, cats, F.col("hotel_price").cast("double"))
 
 
 def listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = RunInputs(spark, data_dir)
+    r = _inputs(spark, data_dir)
     return pl.quality_report(_located_listings(r, targets_only=False))
 
 
 def run_totals(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = RunInputs(spark, data_dir, run)
+    r = _inputs(spark, data_dir, run)
     parts = [
         r.targets.select(F.lit("targets").alias("k")),
         _kept_buildings(r).select(F.lit("buildings_kept").alias("k")),
@@ -212,3 +197,159 @@ def run_totals(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> Da
     ]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.agg(*[F.count_if(F.col("k") == k).alias(k) for k in ("targets", "buildings_kept", "pending_tasks")])
+
+
+# ---------------------------------------------------------------- rasters
+
+def light_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ras.light_pixels(Tables(spark, data_dir).light_tiles())
+
+
+def light_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return st.light_features(_inputs(spark, data_dir, run))
+
+
+def light_features_approx(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return st.light_features(_inputs(spark, data_dir, run), approximate=True)
+
+
+def population_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ras.population_pixels(Tables(spark, data_dir).population_tiles())
+
+
+def population_windows(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    return pop.population_windows(r.tables.population_tiles(), r.target_zones)
+
+
+def population_in_zones(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    return pop.population_in_zones(r.tables.population_tiles(), r.target_zones)
+
+
+def population_by_cell(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return st.population_features(_inputs(spark, data_dir, run))
+
+
+def population_preview(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, n: int = 5) -> DataFrame:
+    return st.population_features(_inputs(spark, data_dir, run)).orderBy("cell").limit(n)
+
+
+def raster_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ras.raster_tile_check(t.light_tiles(), t.population_tiles())
+
+
+# ---------------------------------------------------------------- features and scores
+
+def _features(r: Inputs, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    places = pl.place_features(st.located_places(r), r.targets)
+    buildings = bld.building_features(st.kept_buildings(r), r.targets)
+    return sc.feature_table(r.targets, places, st.light_features(r), buildings, model)
+
+
+def _scores(r: Inputs, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    return sc.score(_features(r, model), model).join(r.zones.select("cell", "h3"), "cell", "left")
+
+
+def feature_table(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return _features(_inputs(spark, data_dir, run))
+
+
+def feature_ranges(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    names = list(dict.fromkeys(DEFAULT_MODEL.features))
+    ranges = sc.feature_ranges(_features(_inputs(spark, data_dir, run)), names)
+    return sc.ranges_long(ranges, names)
+
+
+def features_normalised(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    names = DEFAULT_MODEL.features
+    normed = sc.normalise(_features(_inputs(spark, data_dir, run)), names)
+    return normed.select("cell", *[f"{f}_norm" for f in names])
+
+
+def cell_scores(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return _scores(_inputs(spark, data_dir, run)).select("cell", "h3", "score_raw", "score", "tier")
+
+
+def tier_counts(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return sc.tier_counts(_scores(_inputs(spark, data_dir, run)))
+
+
+def scores_top(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, k: int = 10) -> DataFrame:
+    top = sc.ranked(_scores(_inputs(spark, data_dir, run)), k)
+    return top.select(F.col("rank").cast("int"), "cell", "h3", "score", "tier")
+
+
+def score_contributions(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return sc.contributions(_scores(_inputs(spark, data_dir, run)))
+
+
+def score_with_weights(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN,
+                       weights=(("pharmacies", 0.5), ("mean_ntl", 0.5)),
+                       bounds=(80.0, 60.0, 40.0, 20.0)) -> DataFrame:
+    model = ScoreModel.with_bounds(weights, bounds)
+    r = _inputs(spark, data_dir, run)
+    return sc.score(_features(r, model), model).select("cell", "score_raw", "score", "tier")
+
+
+def score_sensitivity(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return sc.sensitivity(_features(_inputs(spark, data_dir, run)))
+
+
+# ---------------------------------------------------------------- stages, exports, run
+
+def _layout(spark: SparkSession, name: str) -> Layout:
+    return Layout(scratch_dir(spark, name))
+
+
+def place_feature_stage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return st.place_feature_stage(_inputs(spark, data_dir, run), _layout(spark, "place-stage"))
+
+
+def building_feature_stage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    out, _ = st.building_feature_stage(_inputs(spark, data_dir, run), _layout(spark, "building-stage"))
+    return out
+
+
+def light_feature_stage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    layout = _layout(spark, "light-stage")
+    st.place_feature_stage(r, layout)
+    return st.light_feature_stage(r, layout)
+
+
+def population_stage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    return st.population_stage(_inputs(spark, data_dir, run), _layout(spark, "population-stage"))
+
+
+def rescore_stage(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    layout = _layout(spark, "rescore-stage")
+    st.place_feature_stage(r, layout)
+    st.light_feature_stage(r, layout)
+    st.building_feature_stage(r, layout)
+    return st.rescore_stage(spark, layout, r.zones).select("cell", "score_raw", "score", "tier")
+
+
+def economic_export(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    layout = _layout(spark, "economic-export")
+    path = files.export_economic(_scores(r), layout.exports, r.resolution)
+    return files.read_export(spark, path, "cell_id STRING, score DOUBLE")
+
+
+def population_export(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    layout = _layout(spark, "population-export")
+    pop_h3 = st.population_features(r).join(r.zones.select("cell", "h3"), "cell")
+    path = files.export_population(pop_h3, layout.exports, r.resolution)
+    return files.read_export(spark, path, "cell_id STRING, population DOUBLE")
+
+
+def activity_score_run(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    result = st.activity_score_run(r, _layout(spark, "run"))
+    cols = ["cell", *[c for c in result.scores.columns if c not in ("cell", "h3", "tier", "score_raw", "score")],
+            "score_raw", "score", "tier"]
+    return result.scores.select(*cols).join(result.population, "cell", "left")
