@@ -39,6 +39,7 @@ def buildings_in_targets(
     target_zones: DataFrame,
     min_confidence: float = MIN_CONFIDENCE,
     box=None,
+    step: float | None = None,
 ) -> DataFrame:
     """Confident buildings inside a target hexagon, tagged with its cell.
 
@@ -47,7 +48,7 @@ def buildings_in_targets(
     b = confident(buildings, min_confidence)
     if box is not None:
         b = within_box(b, box)
-    kept = assign_cells(b, target_zones, "latitude", "longitude", how="inner")
+    kept = assign_cells(b, target_zones, "latitude", "longitude", how="inner", step=step)
     return kept.select("cell", "latitude", "longitude", "area_in_meters", "confidence")
 
 

@@ -80,6 +80,17 @@ def locate(rows: DataFrame, zones: DataFrame, step: float | None = None) -> Data
     return located.withColumn("status", status)
 
 
+def file_categories(places: DataFrame, targets: DataFrame) -> list[str]:
+    """Category columns for the targets' place files: the standard four, then other keys by name.
+
+    Only file names are read (a handful of distinct values is collected).
+    """
+    files = places.select("file_name").distinct()
+    read = places_read(files.withColumns({c: F.lit(None) for c in ("row_no", "name", "plus_code", "hotel_price")}),
+                       targets)
+    return category_columns([r[0] for r in read.select("category_key").distinct().collect()])
+
+
 def category_columns(keys: list[str]) -> list[str]:
     """Standard category columns first, then any other keys in name order."""
     extra = sorted({k for k in keys if k is not None and k not in STANDARD_CATEGORY_KEYS})

@@ -123,10 +123,7 @@ def weighted(normed: DataFrame, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
 def score(features: DataFrame, model: ScoreModel = DEFAULT_MODEL, by: list[str] | None = None) -> DataFrame:
     """Normalise the model's features and score every row (relative to its ``by`` group)."""
     names = list(dict.fromkeys(model.features))
-    filled = features.select(
-        *[F.col(c) for c in features.columns if c not in names],
-        *[zero_filled(c, t) for c, t in features.dtypes if c in names],
-    )
+    filled = features.select(*[zero_filled(c, t) if c in names else F.col(c) for c, t in features.dtypes])
     return weighted(normalise(filled, names, by), model)
 
 

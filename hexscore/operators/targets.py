@@ -130,13 +130,12 @@ def target_bounds(targets: DataFrame, zones: DataFrame, pad: float = BOUNDS_PAD)
     )
 
 
-def pruning_box(targets: DataFrame, zones: DataFrame, pad: float = BOUNDS_PAD):
-    """The target box as four floats for literal filters, or None without targets.
+def pruning_box(tz: DataFrame, pad: float = BOUNDS_PAD):
+    """The box of the target zones ``tz`` as four floats for literal filters, or None without targets.
 
     The pad is widened to the largest cell extent, so every target hexagon
     lies inside the box whatever the cell size.
     """
-    tz = target_zones(targets, zones)
     b = ring_bounds(F.col("boundary"))
     row = tz.agg(
         F.count(F.lit(1)).alias("n"),
@@ -148,3 +147,27 @@ def pruning_box(targets: DataFrame, zones: DataFrame, pad: float = BOUNDS_PAD):
         return None
     p = max(pad, row.extent)
     return (row.lo_lat - p, row.hi_lat + p, row.lo_lng - p, row.hi_lng + p)
+
+
+def targets_of_runs(target_list: DataFrame, zones: DataFrame, run_suffix: str,
+                    resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Targets of every valid run whose name ends with ``run_suffix``: ``run_name, cell, h3``.
+
+    All runs are cleaned, validated and resolved in one pass, keyed by
+    ``run_name``; a run with any bad line (or no line at all) contributes no
+    row.
+    """
+    runs = target_list.filter(F.col("run_name").endswith(run_suffix))
+    lines = runs.select("run_name", "line_no", clean_cell_text(F.col("h3")).alias("value"))
+    present = lines.filter(F.col("value").isNotNull())
+    known = zones.select(F.col("h3").alias("known"), "cell")
+    checked = present.join(broadcast_if_small(known), F.col("value") == F.col("known"), "left")
+    problem = F.coalesce(
+        cell_text_problem(F.col("value"), resolution),
+        F.when(F.col("known").isNull(), F.lit("unknown")),
+    )
+    flagged = checked.withColumn("__bad", problem.isNotNull())
+    bad_runs = flagged.filter("__bad").select("run_name").distinct()
+    good = flagged.filter(~F.col("__bad")).join(bad_runs, "run_name", "left_anti")
+    # Runs with only blank lines have no row in ``good`` and so no targets.
+    return good.select("run_name", "cell", F.col("value").alias("h3")).distinct()

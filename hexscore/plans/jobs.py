@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from hexscore.operators import buildings as bld
 from hexscore.operators import listings as ls
+from hexscore.operators import monitoring as mon
+from hexscore.operators import neighbourhood as nb
 from hexscore.operators import population as pop
 from hexscore.operators import rasters as ras
 from hexscore.operators import scoring as sc
 from hexscore.operators import places as pl
 from hexscore.operators import targets as tgt
-from hexscore.session import broadcast_if_small, scratch_dir
+from hexscore.session import broadcast_if_small, materialized, scratch_dir
 from hexscore.settings import DEFAULT_MODEL, DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES, ScoreModel
 from hexscore.sources import files
 from hexscore.plans import stages as st
@@ -89,11 +91,11 @@ def building_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN
 # ---------------------------------------------------------------- places
 
 def _read_places(r: Inputs) -> DataFrame:
-    return pl.places_read(r.tables.places(), r.targets)
+    return st.read_places(r)
 
 
 def _located_places(r: Inputs) -> DataFrame:
-    return pl.locate(_read_places(r), r.zones)
+    return st.located_places(r)
 
 
 def places_read(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
@@ -116,7 +118,7 @@ def places_locate(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) ->
 
 def place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     r = _inputs(spark, data_dir, run)
-    return pl.place_features(_located_places(r), r.targets)
+    return st.place_features(r)
 
 
 def place_quality(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
@@ -173,13 +175,17 @@ def _located_listings(r: Inputs, targets_only: bool) -> DataFrame:
     if targets_only:
         clean = clean.join(broadcast_if_small(r.targets.select(F.col("cell").alias("search_cell"))),
                            "search_cell", "left_semi")
-    return pl.locate(clean, r.zones)
+    return pl.locate(clean, r.zones, step=r.step)
 
 
 def listing_place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     r = _inputs(spark, data_dir, run)
     located = _located_listings(r, targets_only=True)
-    cats = pl.category_columns(["pharmacies"] + [x[0] for x in located.select("category_key").distinct().collect()])
+    # Category columns come from the listings of the targets (two columns scanned), not from the located rows.
+    searched = r.tables.listings().select(F.col("search_cell").alias("cell"), "category").distinct()
+    keys = searched.join(r.targets.select("cell"), "cell", "left_semi").select(
+        F.regexp_replace("category", " ", "_")).distinct().collect()
+    cats = pl.category_columns(["pharmacies"] + [x[0] for x in keys])
     return pl.place_counts(located, r.targets, cats, F.col("hotel_price").cast("double"))
 
 
@@ -243,9 +249,10 @@ def raster_tile_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features and scores
 
 def _features(r: Inputs, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
-    places = pl.place_features(st.located_places(r), r.targets)
+    """The feature table of the run, computed once: one row per target, read by every scoring step."""
     buildings = bld.building_features(st.kept_buildings(r), r.targets)
-    return sc.feature_table(r.targets, places, st.light_features(r), buildings, model)
+    table = sc.feature_table(r.targets, st.place_features(r), st.light_features(r), buildings, model)
+    return materialized(table)
 
 
 def _scores(r: Inputs, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
@@ -352,4 +359,44 @@ def activity_score_run(spark: SparkSession, data_dir: str, run: str = DEFAULT_RU
     result = st.activity_score_run(r, _layout(spark, "run"))
     cols = ["cell", *[c for c in result.scores.columns if c not in ("cell", "h3", "tier", "score_raw", "score")],
             "score_raw", "score", "tier"]
-    return result.scores.select(*cols).join(result.population, "cell", "left")
+    return result.scores.select(*cols).join(result.population, "cell", "left").select(*cols, "population")
+
+
+# ---------------------------------------------------------------- monitoring, neighbourhoods, several runs
+
+def scrape_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.scrape_activity_daily(Tables(spark, data_dir).listings())
+
+
+def cell_neighbourhood_scores(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    return nb.neighbour_scores(_scores(r), r.target_zones)
+
+
+def activity_clusters(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    r = _inputs(spark, data_dir, run)
+    return nb.activity_clusters(_scores(r), r.target_zones)
+
+
+def scores_by_run(spark: SparkSession, data_dir: str, run_suffix: str = "_full",
+                  model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    """Scores of every valid run named ``*<run_suffix>``, each normalised over its own targets.
+
+    Features are computed once for the union of all runs' cells; the
+    (run, cell) pairs then share them and the ranges are taken per run.
+    """
+    t = Tables(spark, data_dir)
+    run_cells = tgt.targets_of_runs(t.target_list(), t.zones(), run_suffix)
+    r = Inputs(t, DEFAULT_RUN)
+    r.use_targets(run_cells.select("cell", "h3").distinct())
+    features = _features(r, model)
+    per_run = run_cells.select("run_name", "cell").join(features, "cell")
+    return sc.score(per_run, model, by=["run_name"]).select("run_name", "cell", "score", "tier")
+
+
+def listings_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all listings and append them to a new place store; return the store's rows."""
+    store = scratch_dir(spark, "place-store")
+    clean = ls.listings_clean(Tables(spark, data_dir).listings())
+    files.append_places(clean, store)
+    return files.read_place_store(spark, store)

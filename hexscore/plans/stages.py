@@ -22,6 +22,8 @@ from hexscore.operators import scoring as sc
 from hexscore.operators import targets as tgt
 from hexscore.settings import DEFAULT_MODEL, DEFAULT_RESOLUTION, ScoreModel
 from hexscore.sources import files
+from hexscore.operators.spatial import bucket_step
+from hexscore.session import materialized
 from hexscore.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -74,20 +76,42 @@ class Inputs:
         self.run = run
         self.resolution = resolution
         self._targets = None
+        self._zones = None
+        self._target_zones = None
+        self._step = None
 
     @property
     def zones(self) -> DataFrame:
-        return self.tables.zones()
+        """The cell grid, computed once per run (it is read by several branches)."""
+        if self._zones is None:
+            self._zones = materialized(self.tables.zones())
+        return self._zones
 
     @property
     def targets(self) -> DataFrame:
+        """Distinct targets of the run (one row per target cell), computed once."""
         if self._targets is None:
-            self._targets = tgt.targets_read(self.tables.target_list(), self.zones, self.run)
+            self._targets = materialized(tgt.targets_read(self.tables.target_list(), self.zones, self.run))
         return self._targets
 
+    def use_targets(self, targets: DataFrame) -> None:
+        """Run the branches for a given target set (``cell, h3``) instead of the run's file."""
+        self._targets = materialized(targets)
+        self._target_zones = None
+        self._step = None
+
     @property
     def target_zones(self) -> DataFrame:
-        return tgt.target_zones(self.targets, self.zones)
+        if self._target_zones is None:
+            self._target_zones = materialized(tgt.target_zones(self.targets, self.zones))
+        return self._target_zones
+
+    @property
+    def step(self) -> float:
+        """Bucket edge of the spatial joins: the largest target cell extent."""
+        if self._step is None:
+            self._step = bucket_step(self.target_zones)
+        return self._step
 
     def validate(self) -> None:
         problems = tgt.targets_validate(self.tables.target_list(), self.zones, self.run, self.resolution)
@@ -96,22 +120,35 @@ class Inputs:
 
 # ------------------------------------------------------------------ branch builders (lazy)
 
+def read_places(inputs: Inputs) -> DataFrame:
+    return pl.places_read(inputs.tables.places(), inputs.targets)
+
+
 def located_places(inputs: Inputs) -> DataFrame:
-    return pl.locate(pl.places_read(inputs.tables.places(), inputs.targets), inputs.zones)
+    return pl.locate(read_places(inputs), inputs.zones, step=inputs.step)
+
+
+def place_categories(inputs: Inputs) -> list[str]:
+    """Category columns of the place table: the standard four and any other file category."""
+    return pl.file_categories(inputs.tables.places(), inputs.targets)
+
+
+def place_features(inputs: Inputs) -> DataFrame:
+    return pl.place_features(located_places(inputs), inputs.targets, place_categories(inputs))
 
 
 def kept_buildings(inputs: Inputs) -> DataFrame:
-    box = tgt.pruning_box(inputs.targets, inputs.zones)
-    return bld.buildings_in_targets(inputs.tables.buildings(), inputs.target_zones, box=box)
+    box = tgt.pruning_box(inputs.target_zones)
+    return bld.buildings_in_targets(inputs.tables.buildings(), inputs.target_zones, box=box, step=inputs.step)
 
 
 def light_features(inputs: Inputs, approximate: bool = False) -> DataFrame:
-    px = lgt.target_light_pixels(inputs.tables.light_tiles(), inputs.target_zones)
+    px = lgt.target_light_pixels(inputs.tables.light_tiles(), inputs.target_zones, step=inputs.step)
     return lgt.light_features(px, inputs.targets, approximate=approximate)
 
 
 def population_features(inputs: Inputs) -> DataFrame:
-    joined = pop.population_in_zones(inputs.tables.population_tiles(), inputs.target_zones)
+    joined = pop.population_in_zones(inputs.tables.population_tiles(), inputs.target_zones, step=inputs.step)
     return pop.population_by_cell(joined, inputs.targets)
 
 
@@ -124,7 +161,7 @@ def tile_problems(inputs: Inputs) -> DataFrame:
 def place_feature_stage(inputs: Inputs, layout: Layout) -> DataFrame:
     """Write the place feature table (replacing any earlier one) and the geocoding report."""
     located = located_places(inputs)
-    files.write_stage(pl.place_features(located, inputs.targets), layout.place_features)
+    files.write_stage(pl.place_features(located, inputs.targets, place_categories(inputs)), layout.place_features)
     files.write_stage(pl.quality_report(located), layout.place_quality)
     return files.read_stage(inputs.spark, layout.place_features)
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be shipped to every executor.
@@ -50,11 +51,29 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Persist a small, reused table and compute it once.
+
+    Used for tables bounded by the target file or the zone grid (never by the
+    point sources), which many later joins and size checks read.  Lost
+    partitions are recomputed from the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is small enough.
 
-    Beyond the bound the plain DataFrame is returned, so the planner falls back
+    The side is persisted while it is counted, so the broadcast is built from
+    the rows already computed.  Beyond the bound the persisted rows are
+    released and the plain DataFrame is returned, so the planner falls back
     to a shuffle join (with adaptive skew handling on the large side).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
