@@ -434,6 +434,7 @@ STATEMENTS = {
     "buildings_in_targets": BUILDINGS_IN_TARGETS,
     "building_features": BUILDING_FEATURES,
     "building_feature_stage": BUILDING_FEATURES,
+    "building_features_stream": BUILDING_FEATURES,
     "pending_searches": PENDING_SEARCHES,
     "run_totals": RUN_TOTALS,
     "places_read": PLACES_READ,
@@ -444,6 +445,8 @@ STATEMENTS = {
     "listing_prices": LISTING_PRICES,
     "listings_dedup_name": LISTINGS_DEDUP_NAME,
     "listings_clean": LISTINGS_CLEAN,
+    "listings_collect": LISTINGS_CLEAN,
+    "listings_stream_clean": LISTINGS_CLEAN,
     "duplicate_listings_report": DUPLICATE_LISTINGS_REPORT,
     "scrape_activity_daily": SCRAPE_ACTIVITY_DAILY,
     "light_pixels": LIGHT_PIXELS,

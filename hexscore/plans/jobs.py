@@ -25,6 +25,9 @@ from hexscore.sources import files
 from hexscore.plans import stages as st
 from hexscore.plans.stages import Inputs, Layout
 from hexscore.sources.tables import Tables
+from hexscore.streaming import buildings as sb
+from hexscore.streaming import listings as sl
+from hexscore.streaming.sources import stream_table
 
 
 def _inputs(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> Inputs:
@@ -181,12 +184,16 @@ def _located_listings(r: Inputs, targets_only: bool) -> DataFrame:
 def listing_place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     r = _inputs(spark, data_dir, run)
     located = _located_listings(r, targets_only=True)
-    # Category columns come from the listings of the targets (two columns scanned), not from the located rows.
+    return pl.place_counts(located, r.targets, _listing_categories(r), F.col("hotel_price").cast("double"))
+
+
+def _listing_categories(r: Inputs) -> list[str]:
+    """Category columns for listing-based place features: the standard four, pharmacies, and any other."""
+    # Read from the listings of the targets (two columns scanned), not from the located rows.
     searched = r.tables.listings().select(F.col("search_cell").alias("cell"), "category").distinct()
     keys = searched.join(r.targets.select("cell"), "cell", "left_semi").select(
         F.regexp_replace("category", " ", "_")).distinct().collect()
-    cats = pl.category_columns(["pharmacies"] + [x[0] for x in keys])
-    return pl.place_counts(located, r.targets, cats, F.col("hotel_price").cast("double"))
+    return pl.category_columns(["pharmacies"] + [x[0] for x in keys])
 
 
 def listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,3 +407,36 @@ def listings_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = ls.listings_clean(Tables(spark, data_dir).listings())
     files.append_places(clean, store)
     return files.read_place_store(spark, store)
+
+
+# ---------------------------------------------------------------- streaming
+
+def building_features_stream(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Stream the building rows into per-target sums, then read the final features."""
+    r = _inputs(spark, data_dir, run)
+    root = scratch_dir(spark, "building-stream")
+    query = sb.start_building_sums(
+        stream_table(spark, data_dir, "buildings"), r.target_zones, f"{root}/sums", f"{root}/checkpoint",
+        box=tgt.pruning_box(r.target_zones), step=r.step,
+    )
+    query.awaitTermination()
+    return sb.building_features_now(spark, f"{root}/sums", r.targets)
+
+
+def listings_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listings through the cleaner into a place store and return the store's rows."""
+    root = scratch_dir(spark, "listing-stream")
+    query = sl.start_listing_cleaner(stream_table(spark, data_dir, "listings"), f"{root}/store", f"{root}/checkpoint")
+    query.awaitTermination()
+    return sl.cleaned_places(spark, f"{root}/store")
+
+
+def listing_features_stream(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Stream the listings through the cleaner with place counts, then read per-target features."""
+    r = _inputs(spark, data_dir, run)
+    root = scratch_dir(spark, "listing-feature-stream")
+    query = sl.start_listing_cleaner(
+        stream_table(spark, data_dir, "listings"), f"{root}/store", f"{root}/checkpoint", zones=r.zones, step=r.step,
+    )
+    query.awaitTermination()
+    return sl.place_features_now(spark, f"{root}/store", r.targets, _listing_categories(r))
