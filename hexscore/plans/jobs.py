@@ -17,6 +17,7 @@ from hexscore.operators import neighbourhood as nb
 from hexscore.operators import population as pop
 from hexscore.operators import rasters as ras
 from hexscore.operators import scoring as sc
+from hexscore.operators import weights as wts
 from hexscore.operators import places as pl
 from hexscore.operators import targets as tgt
 from hexscore.session import broadcast_if_small, materialized, scratch_dir
@@ -440,3 +441,14 @@ def listing_features_stream(spark: SparkSession, data_dir: str, run: str = DEFAU
     )
     query.awaitTermination()
     return sl.place_features_now(spark, f"{root}/store", r.targets, _listing_categories(r))
+
+
+def score_weights_learned(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Weights of the nine score features learned to predict each target's population.
+
+    Population comes from the population raster, which the score does not
+    use, so it serves as an observed outcome of activity.
+    """
+    r = _inputs(spark, data_dir, run)
+    outcome = st.population_features(r).select("cell", F.col("population").alias("outcome"))
+    return wts.learn_weights(_features(r), outcome)

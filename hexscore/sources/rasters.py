@@ -1,0 +1,198 @@
+"""Raster ingest: raster files to the tile tables the raster jobs read.
+
+The ingest is a Spark job over a manifest of files.  One small task per file
+reads the file's header (shape and georeferencing); the tile windows of all
+files are then generated as rows, spread over the cluster, and each window is
+read by the task that owns it (``mapInPandas``), so no file passes whole
+through the driver or one task.
+
+Files are read through a reader object with two methods, ``header(path)`` and
+``window(path, row0, row1, col0, col1)``.  :class:`NumpyRasterReader` reads
+NumPy ``.npy`` arrays (memory-mapped, so a window reads only its bytes) with
+a JSON sidecar ``<file>.json`` holding the attributes, and for axis rasters
+the latitude and longitude vectors in ``<file>.lat.npy`` / ``<file>.lon.npy``.
+Readers for GeoTIFF and HDF5 can be passed in the same way when those
+libraries are installed on the executors.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from typing import Protocol
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+GEO = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x0", "y0", "sx", "sy")])
+
+POPULATION_TILES = T.StructType([
+    T.StructField("tile_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("row0", T.IntegerType()),
+    T.StructField("col0", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("geo", GEO),
+    T.StructField("nodata", T.DoubleType()),
+    T.StructField("samples", T.ArrayType(T.DoubleType())),
+])
+
+LIGHT_TILES = T.StructType([
+    T.StructField("tile_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("lats", T.ArrayType(T.DoubleType())),
+    T.StructField("lngs", T.ArrayType(T.DoubleType())),
+    T.StructField("samples", T.ArrayType(T.DoubleType())),
+    T.StructField("fill_value", T.DoubleType()),
+    T.StructField("valid_min", T.DoubleType()),
+    T.StructField("valid_max", T.DoubleType()),
+])
+
+HEADER = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.IntegerType()),
+    T.StructField("cols", T.IntegerType()),
+    T.StructField("attrs", T.StringType()),
+])
+
+
+class RasterReader(Protocol):
+    def header(self, path: str) -> tuple[int, int, dict]: ...
+
+    def window(self, path: str, row0: int, row1: int, col0: int, col1: int) -> np.ndarray: ...
+
+
+class NumpyRasterReader:
+    """``.npy`` rasters with a JSON sidecar; axis vectors as ``.lat.npy`` / ``.lon.npy``."""
+
+    def header(self, path: str) -> tuple[int, int, dict]:
+        arr = np.load(path, mmap_mode="r")
+        if arr.ndim != 2:
+            raise ValueError(f"{path}: expected a 2-D raster, got shape {arr.shape}")
+        with open(f"{path}.json", encoding="utf-8") as fh:
+            attrs = json.load(fh)
+        return int(arr.shape[0]), int(arr.shape[1]), attrs
+
+    def window(self, path: str, row0: int, row1: int, col0: int, col1: int) -> np.ndarray:
+        return np.asarray(np.load(path, mmap_mode="r")[row0:row1, col0:col1], dtype=np.float64)
+
+    def axis(self, path: str, which: str, start: int, stop: int) -> np.ndarray:
+        return np.asarray(np.load(f"{path}.{which}.npy", mmap_mode="r")[start:stop], dtype=np.float64)
+
+
+def _attr(attrs: dict, key: str):
+    v = attrs.get(key)
+    if isinstance(v, list):
+        v = v[0] if v else None
+    return None if v is None else float(v)
+
+
+def raster_headers(manifest: DataFrame, reader: RasterReader) -> DataFrame:
+    """``source_file, path, rows, cols, attrs`` of every file in ``manifest`` (columns ``source_file, path``)."""
+
+    def read(batches):
+        for pdf in batches:
+            out = []
+            for source_file, path in zip(pdf["source_file"], pdf["path"]):
+                rows, cols, attrs = reader.header(path)
+                out.append((source_file, path, rows, cols, json.dumps(attrs)))
+            yield pd.DataFrame(out, columns=["source_file", "path", "rows", "cols", "attrs"])
+
+    files = manifest.select("source_file", "path").repartition(
+        max(1, manifest.sparkSession.sparkContext.defaultParallelism), "source_file")
+    return files.mapInPandas(read, HEADER)
+
+
+def tile_windows(headers: DataFrame, tile: int) -> DataFrame:
+    """One row per tile window of every file, with a tile id unique over the manifest.
+
+    Files are numbered by name over the header rows (one row per file); the
+    tile id is the file number in the high 32 bits and the tile's position
+    in the low bits.
+    """
+    numbered = headers.withColumn("__file", F.row_number().over(Window.orderBy("source_file")) - 1)
+    grid = numbered.withColumn(
+        "__tr", F.explode(F.sequence(F.lit(0), F.floor((F.col("rows") - 1) / tile).cast("int")))
+    ).withColumn("__tc", F.explode(F.sequence(F.lit(0), F.floor((F.col("cols") - 1) / tile).cast("int"))))
+    tiles_per_row = F.floor((F.col("cols") - 1) / tile) + 1
+    file_no = F.col("__file")
+    return grid.select(
+        "source_file", "path", "attrs",
+        (F.col("__tr") * tile).cast("int").alias("row0"),
+        (F.col("__tc") * tile).cast("int").alias("col0"),
+        F.least(F.lit(tile), F.col("rows") - F.col("__tr") * tile).cast("int").alias("height"),
+        F.least(F.lit(tile), F.col("cols") - F.col("__tc") * tile).cast("int").alias("width"),
+        (file_no.cast("bigint") * F.lit(1 << 32) + F.col("__tr") * tiles_per_row + F.col("__tc")).alias("tile_id"),
+    )
+
+
+def ingest_population_tiles(spark: SparkSession, manifest: DataFrame, reader: RasterReader | None = None,
+                            tile: int = 120) -> DataFrame:
+    """Population raster files to ``population_tiles`` rows (row-major samples, geotransform, nodata).
+
+    The sidecar attributes are ``x0, y0, sx, sy`` (top-left corner and pixel
+    size) and optionally ``nodata``.
+    """
+    reader = reader or NumpyRasterReader()
+    windows = tile_windows(raster_headers(manifest, reader), tile).repartition(
+        max(1, spark.sparkContext.defaultParallelism))
+
+    def read(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                attrs = json.loads(r.attrs)
+                block = reader.window(r.path, r.row0, r.row0 + r.height, r.col0, r.col0 + r.width)
+                out.append({
+                    "tile_id": r.tile_id, "source_file": r.source_file, "row0": r.row0, "col0": r.col0,
+                    "height": r.height, "width": r.width,
+                    "geo": {k: float(attrs[k]) for k in ("x0", "y0", "sx", "sy")},
+                    "nodata": _attr(attrs, "nodata"),
+                    "samples": block.reshape(-1).tolist(),
+                })
+            yield pd.DataFrame(out, columns=[f.name for f in POPULATION_TILES.fields])
+
+    return windows.mapInPandas(read, POPULATION_TILES)
+
+
+def ingest_light_tiles(spark: SparkSession, manifest: DataFrame, reader: NumpyRasterReader | None = None,
+                       tile: int = 32) -> DataFrame:
+    """Night-light raster files to ``light_tiles`` rows with axis vectors and validity attributes.
+
+    The sidecar attributes are optional ``fill_value``, ``valid_min`` and
+    ``valid_max`` (the first element is used when an attribute is a list).
+    """
+    reader = reader or NumpyRasterReader()
+    windows = tile_windows(raster_headers(manifest, reader), tile).repartition(
+        max(1, spark.sparkContext.defaultParallelism))
+
+    def read(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                attrs = json.loads(r.attrs)
+                block = reader.window(r.path, r.row0, r.row0 + r.height, r.col0, r.col0 + r.width)
+                out.append({
+                    "tile_id": r.tile_id, "source_file": r.source_file,
+                    "lats": reader.axis(r.path, "lat", r.row0, r.row0 + r.height).tolist(),
+                    "lngs": reader.axis(r.path, "lon", r.col0, r.col0 + r.width).tolist(),
+                    "samples": block.reshape(-1).tolist(),
+                    "fill_value": _attr(attrs, "fill_value"),
+                    "valid_min": _attr(attrs, "valid_min"),
+                    "valid_max": _attr(attrs, "valid_max"),
+                })
+            yield pd.DataFrame(out, columns=[f.name for f in LIGHT_TILES.fields])
+
+    return windows.mapInPandas(read, LIGHT_TILES)
+
+
+def manifest_of(spark: SparkSession, folder: str, suffix: str = ".npy") -> DataFrame:
+    """Raster files of a folder as a manifest (``source_file`` is the file name without the suffix)."""
+    names = sorted(n for n in os.listdir(folder) if n.endswith(suffix) and n.count(".") == 1)
+    rows = [(n[: -len(suffix)], os.path.join(folder, n)) for n in names]
+    return spark.createDataFrame(rows, "source_file STRING, path STRING")
