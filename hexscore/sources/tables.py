@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLE_COLUMNS = {
     "zones": ["cell", "h3", "resolution", "center_lat", "center_lng", "boundary"],
@@ -57,9 +56,12 @@ class Tables:
         return self.read("places")
 
     def buildings(self) -> DataFrame:
-        """Building points; NaN confidence is turned into NULL at the source."""
-        df = self.read("buildings")
-        return df.withColumn("confidence", F.nanvl("confidence", F.lit(None).cast("double")))
+        """Building points, columns as stored.
+
+        Confidence may be NaN; the confidence filter drops NaN and NULL
+        itself, so its range test can be pushed into the Parquet scan.
+        """
+        return self.read("buildings")
 
     def light_tiles(self) -> DataFrame:
         return self.read("light_tiles")
