@@ -90,3 +90,13 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def undealt(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The records of all binary values of a column, in order."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def squeezed(data: pa.Array) -> pa.Array:
+    """Binary values compressed by themselves, each behind its own length."""
+    return pa.array([len(x).to_bytes(8, "little") + pa.compress(x, "zstd", asbytes=True) for x in data.to_pylist()], pa.binary())
+
+
+def expanded(column: pa.ChunkedArray) -> list[bytes]:
+    """What ``squeezed`` was given."""
+    return [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column.to_pylist()]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexscore.llm.arrays import ODD, dealt, flat_texts, mixed, undealt
+from hexscore.llm.arrays import ODD, dealt, expanded, flat_texts, mixed, squeezed, undealt
 
 #: Bytes of text that one chunk holds on average.
 CHUNK_BYTES = 4 << 20
@@ -232,6 +232,7 @@ def with_repeats(
         _, ids, tokens = chunk_tokens(table, plan)
         rows, marks = suffixes(plan, ids, tokens, undealt(known["data"], np.dtype("<u8")))
         bucket, data = dealt(plan.bucket(rows["right"]) % n, rows)
+        data = squeezed(data)
         if len(marks):
             own, done = dealt(np.full(len(marks), key[0].as_py() % n), marks)
             bucket, data = pa.concat_arrays([bucket, own]), pa.concat_arrays([data, done])
@@ -241,8 +242,9 @@ def with_repeats(
     def compare(table: pa.Table) -> pa.Table:
         final = table["final"].to_numpy()
         done, table = table.filter(pa.array(final)), table.filter(pa.array(~final))
-        source = np.repeat(table["source"].to_numpy(), [len(x) // plan.suffix.itemsize for x in table["data"].to_pylist()])
-        rows = undealt(table["data"], plan.suffix)
+        sent = expanded(table["data"])
+        source = np.repeat(table["source"].to_numpy(), [len(x) // plan.suffix.itemsize for x in sent])
+        rows = np.frombuffer(b"".join(sent), plan.suffix)
         order = sorted_order(as_keys(rows["right"]))
         rows, source = rows[order], source[order]
         windows = repeated_windows(plan, rows, rows["right"])
