@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexscore.llm.tokenizer import Encoder, default_tokenizer
+from hexscore.llm.tokenizer import default_tokenizer, encoder
 
 END_ID = 2
 NO_ID = -(2**63)
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, *, id_column: str = "doc_id"
     path = tokenizer or default_tokenizer()
 
     def write(batches):
-        encoder = Encoder(path)
+        tokens = encoder(path)
         store, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
         name = f"{task.partitionId():06d}-{task.taskAttemptId()}-{uuid.uuid4().hex[:8]}"
@@ -50,13 +50,13 @@ def write_token_files(docs: DataFrame, folder: str, *, id_column: str = "doc_id"
             offsets_file.write(np.zeros(1, "<i8").tobytes())
             for batch in batches:
                 docs_file.write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                for ids, bounds in encoder.encode(batch.column(1)):
-                    ids_file.write(np.insert(ids, bounds[1:], end_id).astype(encoder.dtype).tobytes())
+                for ids, bounds in tokens.encode(batch.column(1)):
+                    ids_file.write(np.insert(ids, bounds[1:], end_id).astype(tokens.dtype).tobytes())
                     bounds = bounds + np.arange(len(bounds))
                     offsets_file.write((bounds[1:] + n_ids).astype("<i8").tobytes())
                     n_docs, n_ids = n_docs + len(bounds) - 1, n_ids + int(bounds[-1])
         if n_docs:
-            yield pa.record_batch({"part": [task.partitionId()], "shard": [name], "width": [encoder.dtype.itemsize], "n_docs": [n_docs], "n_ids": [n_ids]})
+            yield pa.record_batch({"part": [task.partitionId()], "shard": [name], "width": [tokens.dtype.itemsize], "n_docs": [n_docs], "n_ids": [n_ids]})
 
     spark = docs.sparkSession
     make_folder(folder)

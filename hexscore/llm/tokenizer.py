@@ -2,13 +2,14 @@
 
 The tokenizer splits a text into pieces before it merges bytes, and a piece's
 ids don't depend on the others. So texts are cut where the tokenizer always
-cuts, and only pieces that a task hasn't seen yet go through it.
+cuts, and only pieces that a process hasn't seen yet go through it.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from hexscore.llm.arrays import flat_texts, word_hashes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Bytes of text encoded at once, and pieces a task remembers before it starts afresh.
+#: Bytes of text encoded at once, and pieces a process remembers before it starts afresh.
 SLICE_BYTES = 2 << 20
 REMEMBERED = 1_000_000
 #: Size of the table that finds most pieces without a search.
@@ -55,7 +56,7 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes Arrow columns of texts. Made once per task."""
+    """Encodes Arrow columns of texts. See ``encoder``."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -132,6 +133,12 @@ class Encoder:
         return np.concatenate(out)
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process, so that later tasks know the pieces of earlier ones."""
+    return Encoder(path)
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``SLICE_BYTES``, as flat bytes and bounds."""
     data, bounds = flat_texts(texts)
@@ -149,9 +156,8 @@ def with_token_counts(docs: DataFrame, *, text_column: str = "text", tokenizer:
     path = tokenizer or default_tokenizer()
 
     def count(batches):
-        encoder = Encoder(path)
         for batch in batches:
-            yield pa.record_batch({"row": batch.column(1), "n_tokens": pa.array(encoder.lengths(batch.column(0)))})
+            yield pa.record_batch({"row": batch.column(1), "n_tokens": pa.array(encoder(path).lengths(batch.column(0)))})
 
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("row")
     rows = docs.select(F.col(text_column).alias("text"), row)
