@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 PADDING = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -100,3 +102,8 @@ def squeezed(data: pa.Array) -> pa.Array:
 def expanded(column: pa.ChunkedArray) -> list[bytes]:
     """What ``squeezed`` was given."""
     return [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column.to_pylist()]
+
+
+def beside_row(rows: DataFrame, columns: str) -> StructType:
+    """The schema of a result that has the column ``row`` of ``rows`` and then the given columns."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(columns)])

@@ -48,8 +48,8 @@ def phrases(items: DataFrame, item_column: str, text_column: str, length: int) -
 
 
 def among(terms: DataFrame) -> str:
-    """SQL that tests whether ``w`` is one of a block's terms. Words have no quotes or backslashes."""
-    return "w IN (" + ", ".join(f"'{r.term}'" for r in terms.collect()) + ")"
+    """SQL that tests whether ``w`` is one of a block's terms. Words have no spaces, quotes or backslashes."""
+    return "w IN (" + ", ".join(["' '", *(f"'{r.term}'" for r in terms.collect())]) + ")"
 
 
 def document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:

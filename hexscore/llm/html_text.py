@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexscore.llm.arrays import beside_row
+
 #: Words of a block that is long enough to be judged by itself.
 LONG_WORDS = 10
 #: Share of characters inside links from which a block is a list of links.
@@ -172,4 +174,4 @@ def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
 
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != html_column)).alias("row")
     rows = pages.select(F.col(html_column).alias("html"), row)
-    return rows.mapInArrow(extract, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    return rows.mapInArrow(extract, beside_row(rows, "text string"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexscore.llm.arrays import ODD, eight_bytes
+from hexscore.llm.arrays import ODD, beside_row, eight_bytes
 from hexscore.llm.near_dedup import LOWER
 from hexscore.llm.tokenizer import slices
 
@@ -157,4 +157,4 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text_column: str = "
 
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("row")
     rows = docs.select(F.col(text_column).alias("text"), row)
-    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double, rejected boolean")
+    return rows.mapInArrow(predict, beside_row(rows, "text string, lang_pred string, score double, rejected boolean"))

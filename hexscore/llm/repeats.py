@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hexscore.llm.arrays import ODD, dealt, expanded, flat_texts, mixed, squeezed, undealt
 
@@ -210,7 +211,7 @@ def chunked(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFram
 
 
 def with_repeats(
-    chunks: DataFrame, n: int, plan: Plan, result: Callable[[pa.Table, np.ndarray, Tokens, np.ndarray], pa.Table], schema: str
+    chunks: DataFrame, n: int, plan: Plan, result: Callable[[pa.Table, np.ndarray, Tokens, np.ndarray], pa.Table], schema: StructType
 ) -> DataFrame:
     """``result`` of each chunk's rows, their ids, their tokens and which tokens are covered."""
 

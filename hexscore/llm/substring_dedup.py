@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexscore.llm import repeats
-from hexscore.llm.arrays import ODD, WHITE_SPACE, flat_texts, mixed, word_bounds, word_hashes
+from hexscore.llm.arrays import ODD, WHITE_SPACE, beside_row, flat_texts, mixed, word_bounds, word_hashes
 
 #: Documents whose suffixes are sampled to choose the prefixes. They only balance the groups.
 PREFIX_DOCUMENTS = 1000
@@ -98,5 +98,4 @@ def remove_repeated_passages(docs: DataFrame, *, id_column: str = "doc_id", text
             kept.append(b" ".join(compress(words, (~gone[first:last]).tolist()) if some else words))
         return pa.table({"row": table["row"], "n_words": pa.array(np.diff(tokens.bounds)), "n_removed": pa.array(removed), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    kind = chunks.schema["row"].dataType.simpleString()
-    return repeats.with_repeats(chunks, n, plan, result, f"row {kind}, n_words long, n_removed long, kept string")
+    return repeats.with_repeats(chunks, n, plan, result, beside_row(chunks, "n_words long, n_removed long, kept string"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexscore.llm import repeats
-from hexscore.llm.arrays import ODD, binaries, eight_bytes, flat_texts, mixed
+from hexscore.llm.arrays import ODD, beside_row, binaries, eight_bytes, flat_texts, mixed
 
 #: Documents whose anchors are sampled for the splitters. They only balance the buckets.
 SPLITTER_DOCUMENTS = 1000
@@ -82,8 +82,7 @@ def remove_repeated_bytes(docs: DataFrame, *, id_column: str = "doc_id", text_co
             "kept": binaries(tokens.values[: bounds[-1]][~gone], total[bounds]),
         })
 
-    kind = chunks.schema["row"].dataType.simpleString()
-    return repeats.with_repeats(chunks, n, plan, result, f"row {kind}, n_bytes long, spans array<struct<start:bigint,stop:bigint>>, kept binary")
+    return repeats.with_repeats(chunks, n, plan, result, beside_row(chunks, "n_bytes long, spans array<struct<start:bigint,stop:bigint>>, kept binary"))
 
 
 def spans_of(gone: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

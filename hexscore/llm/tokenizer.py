@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexscore.llm.arrays import flat_texts, word_hashes
+from hexscore.llm.arrays import beside_row, flat_texts, word_hashes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text encoded at once, and pieces a process remembers before it starts afresh.
@@ -161,4 +161,4 @@ def with_token_counts(docs: DataFrame, *, text_column: str = "text", tokenizer:
 
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column)).alias("row")
     rows = docs.select(F.col(text_column).alias("text"), row)
-    return rows.mapInArrow(count, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long")
+    return rows.mapInArrow(count, beside_row(rows, "n_tokens long"))
