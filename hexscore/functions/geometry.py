@@ -1,7 +1,7 @@
 """Planar geometry on (lng, lat) as Column expressions.
 
 Polygons are rings of ``struct<lng, lat>`` vertices, not closed.  The
-containment tests are unrolled over a fixed maximum number of vertices, so
+containment tests are unrolled to the largest ring in the data, so
 they stay plain arithmetic inside whole-stage code generation instead of
 interpreted higher-order functions.
 """
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Hexagons have six vertices; cells whose boundary crosses a face edge of the
-# underlying solid get up to ten.
-MAX_VERTICES = 10
+# Vertices that the tests are unrolled to where the caller names no other number.
+HEXAGON_VERTICES = 6
 
 
 def ring_bounds(ring: Column) -> dict[str, Column]:
@@ -27,7 +26,7 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
     }
 
 
-def edge_columns(ring: Column, prefix: str = "e", max_vertices: int = MAX_VERTICES) -> dict[str, Column]:
+def edge_columns(ring: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> dict[str, Column]:
     """Edges of a ring as flat columns ``{prefix}{i}_x1 .. _y2``.
 
     Each edge is stored with its lower end first, so two polygons that share
@@ -54,7 +53,7 @@ def _edge(prefix: str, i: int):
     return (F.col(f"{prefix}{i}_x1"), F.col(f"{prefix}{i}_y1"), F.col(f"{prefix}{i}_x2"), F.col(f"{prefix}{i}_y2"))
 
 
-def crossing_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = MAX_VERTICES) -> Column:
+def crossing_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
     """Even-odd ray test with half-open edges (each point of a tiling lands in one polygon)."""
     total = F.lit(0)
     for i in range(max_vertices):
@@ -64,7 +63,7 @@ def crossing_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int
     return (total % 2) == 1
 
 
-def on_boundary(px: Column, py: Column, prefix: str = "e", max_vertices: int = MAX_VERTICES) -> Column:
+def on_boundary(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
     """True when the point lies exactly on an edge (zero cross product within the edge's box)."""
     hit = F.lit(False)
     for i in range(max_vertices):
@@ -79,7 +78,7 @@ def on_boundary(px: Column, py: Column, prefix: str = "e", max_vertices: int = M
     return hit
 
 
-def strictly_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = MAX_VERTICES) -> Column:
+def strictly_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
     return crossing_inside(px, py, prefix, max_vertices) & ~on_boundary(px, py, prefix, max_vertices)
 
 

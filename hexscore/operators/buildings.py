@@ -52,6 +52,13 @@ def buildings_in_targets(
     return kept.select("cell", "latitude", "longitude", "area_in_meters", "confidence")
 
 
+def all_in_targets(buildings: DataFrame, target_zones: DataFrame, box=None, step: float | None = None) -> DataFrame:
+    """The target cell of every building row in one, whatever its confidence."""
+    b = buildings.select("latitude", "longitude")
+    b = b if box is None else within_box(b, box)
+    return assign_cells(b, target_zones, "latitude", "longitude", how="inner", step=step).select("cell")
+
+
 def building_sums(kept: DataFrame, large_area: float = LARGE_AREA) -> DataFrame:
     """Partial sums per cell, combined map-side before the shuffle.
 

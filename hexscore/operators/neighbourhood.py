@@ -7,11 +7,11 @@ come from :func:`adjacent_pairs` (a bucket equi join, never all pairs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexscore.operators.components import smallest_connected
 from hexscore.operators.spatial import adjacent_pairs
-from hexscore.session import ensure_checkpoint_dir
 
 # Tiers a cell must reach to join an activity cluster, by default.
 CLUSTER_TIERS = ("Exceptional", "High", "Moderate")
@@ -31,46 +31,6 @@ def neighbour_scores(scores: DataFrame, target_zones: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Smallest node id of each node's connected component: ``node, component``.
-
-    ``edges`` holds ``(src, dst)`` in both directions.  Each round gives every
-    node the smallest label among itself and its neighbours, then follows the
-    label one hop (``label := label(label)``), which roughly halves the
-    distance labels still have to travel.  Rounds stop when no label changes.
-    Every few rounds the labels are checkpointed to the shared checkpoint
-    folder, so the plan stays short and a lost executor recomputes at most a
-    few rounds.
-    """
-    spark: SparkSession = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for i in range(max_rounds):
-        via_edges = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        proposed = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of the node named by the label.
-        jumped = (
-            proposed.alias("a")
-            .join(proposed.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        )
-        if (i + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").filter(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def activity_clusters(scores: DataFrame, target_zones: DataFrame, tiers=CLUSTER_TIERS) -> DataFrame:
     """Contiguous groups of well-scoring cells: ``cell, cluster, size, cluster_score``.
 
@@ -80,8 +40,8 @@ def activity_clusters(scores: DataFrame, target_zones: DataFrame, tiers=CLUSTER_
     chosen = scores.filter(F.col("tier").isin(*tiers)).select("cell", "score")
     zones = target_zones.join(chosen.select("cell"), "cell", "left_semi")
     edges = adjacent_pairs(zones).select(F.col("cell").alias("src"), F.col("other").alias("dst"))
-    comp = connected_components(chosen.select(F.col("cell").alias("node")), edges)
-    with_comp = chosen.join(comp.withColumnRenamed("node", "cell"), "cell")
+    linked = smallest_connected(edges).withColumnRenamed("node", "cell")
+    with_comp = chosen.join(linked, "cell", "left").withColumn("component", F.coalesce("component", "cell"))
     stats = with_comp.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"), F.avg("score").alias("cluster_score")
     )

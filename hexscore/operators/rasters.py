@@ -109,7 +109,8 @@ def tiles_touching(tiles_with_bounds: DataFrame, zones: DataFrame, step: float)
         "__by", F.explode(F.sequence(F.floor(F.col("__min_lat") / step), F.floor(F.col("__max_lat") / step)))
     )
     hit = t.join(broadcast_if_small(z), ["__bx", "__by"], "left_semi").select("tile_id").distinct()
-    out = tiles_with_bounds.join(hit, "tile_id", "left_semi")
+    # The ids go to the tiles, so that no tile is shuffled with its samples.
+    out = tiles_with_bounds.join(broadcast_if_small(hit), "tile_id", "left_semi")
     return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
@@ -183,8 +184,8 @@ class RasterTileError(ValueError):
     """Raster tiles are malformed or overlap; raster stages must not run."""
 
 
-def require_clean_tiles(problems: DataFrame, shown: int = 20) -> None:
-    rows = problems.take(shown + 1)
+def require_clean_tiles(problems: DataFrame) -> None:
+    rows = problems.orderBy("kind", "tile_id").collect()
     if rows:
-        listed = "; ".join(f"{r.kind} tile {r.tile_id}: {r.problem} ({r.detail})" for r in rows[:shown])
+        listed = "; ".join(f"{r.kind} tile {r.tile_id}: {r.problem} ({r.detail})" for r in rows)
         raise RasterTileError(f"raster tiles are not usable: {listed}")

@@ -19,7 +19,6 @@ from hexscore.operators.light import LIGHT_FEATURES
 from hexscore.session import broadcast_if_small
 from hexscore.settings import DEFAULT_MODEL, STANDARD_CATEGORY_KEYS, ScoreModel
 
-COUNT_FEATURES = {"restaurants", "hotels", "banks", "gas_stations", "building_count", "large_buildings", "pixel_count"}
 
 
 def zero_filled(c: str, dtype: str) -> F.Column:
@@ -89,16 +88,17 @@ def normalise(features: DataFrame, names: list[str], by: list[str] | None = None
     base = features.withColumns({f: F.lit(0.0) for f in names if f not in features.columns})
     ranges = feature_ranges(base, names, by)
     if by:
+        ranges = ranges.select(*by, F.struct(*(c for c in ranges.columns if c not in by)).alias("__ranges"))
         joined = base.join(broadcast_if_small(ranges), by)
-        lo = {f: F.col(f"lo_{f}") for f in names}
-        hi = {f: F.col(f"hi_{f}") for f in names}
+        lo = {f: F.col("__ranges")[f"lo_{f}"] for f in names}
+        hi = {f: F.col("__ranges")[f"hi_{f}"] for f in names}
     else:
         row = ranges.first()
         joined = base
         lo = {f: F.lit(row[f"lo_{f}"]).cast("double") for f in names}
         hi = {f: F.lit(row[f"hi_{f}"]).cast("double") for f in names}
     out = joined.withColumns({f"{f}_norm": _norm(F.col(f).cast("double"), lo[f], hi[f]) for f in names})
-    return out.drop(*[c for c in out.columns if c.startswith("lo_") or c.startswith("hi_")])
+    return out.drop("__ranges")
 
 
 def tier(score: F.Column, model: ScoreModel = DEFAULT_MODEL) -> F.Column:
@@ -156,6 +156,19 @@ def contributions(scored: DataFrame, model: ScoreModel = DEFAULT_MODEL) -> DataF
     )
 
 
+def report(scored: DataFrame, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    """Scored rows with ``rank`` (ties by cell), ``interpretation`` of the tier and ``top_feature``.
+
+    The top feature adds the most points, ties by name; null if none adds any. Rows are ranked in one
+    task, of which each holds a cell and its score.
+    """
+    points = F.array(*(F.struct((-F.col(f"{f}_norm") * F.lit(float(w))).alias("less"), F.lit(f).alias("feature")) for f, w in model.weights))
+    top = F.array_min(F.filter(points, lambda p: p["less"] < 0))["feature"]
+    notes = F.create_map(*(F.lit(x) for pair in model.notes.items() for x in pair))
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "cell"))
+    return scored.select("cell", "score", "tier", rank.alias("rank"), notes[F.col("tier")].alias("interpretation"), top.alias("top_feature"))
+
+
 def tier_counts(scores: DataFrame) -> DataFrame:
     return scores.groupBy("tier").agg(F.count(F.lit(1)).alias("cells"), F.avg("score").alias("mean_score"))
 
@@ -194,6 +207,3 @@ def sensitivity(features: DataFrame, model: ScoreModel = DEFAULT_MODEL) -> DataF
     return without.join(base.select("cell", "rank_base"), "cell").select(
         "cell", "feature", "score_without", "rank_base", "rank_without"
     )
-
-
-STANDARD_PLACE_COLUMNS = list(STANDARD_CATEGORY_KEYS)

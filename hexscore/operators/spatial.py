@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexscore.functions.geometry import (
-    MAX_VERTICES,
     crossing_inside,
     edge_columns,
     hex_basis,
@@ -40,20 +39,22 @@ def bucket_step(zones: DataFrame) -> float:
     return float(row.s) if row and row.s else 1.0
 
 
-def zone_buckets(zones: DataFrame, step: float, cell_out: str = "cell", keep: tuple[str, ...] = ()) -> DataFrame:
+def largest_ring(zones: DataFrame) -> int:
+    """Vertices of the largest boundary, to which the polygon tests are unrolled."""
+    return zones.agg(F.max(F.size("boundary"))).first()[0] or 0
+
+
+def zone_buckets(zones: DataFrame, step: float, vertices: int, cell_out: str = "cell", keep: tuple[str, ...] = ()) -> DataFrame:
     """Zones listed under every bucket their box touches, with flat edge columns."""
     b = ring_bounds(F.col("boundary"))
-    size_ok = F.size("boundary") <= MAX_VERTICES
     z = zones.select(
         F.col("cell").alias(cell_out),
         *keep,
-        F.when(size_ok, F.col("boundary")).otherwise(
-            F.raise_error(F.lit(f"zone boundary with more than {MAX_VERTICES} vertices"))
-        ).alias("__ring"),
+        F.col("boundary").alias("__ring"),
         F.floor(b["min_lng"] / step).alias("__bx0"), F.floor(b["max_lng"] / step).alias("__bx1"),
         F.floor(b["min_lat"] / step).alias("__by0"), F.floor(b["max_lat"] / step).alias("__by1"),
     )
-    z = z.withColumns(edge_columns(F.col("__ring"), _E))
+    z = z.withColumns(edge_columns(F.col("__ring"), _E, vertices))
     z = z.withColumn("__zbx", F.explode(F.sequence("__bx0", "__bx1")))
     z = z.withColumn("__zby", F.explode(F.sequence("__by0", "__by1")))
     return z.drop("__ring", "__bx0", "__bx1", "__by0", "__by1")
@@ -79,13 +80,14 @@ def assign_cells(
     """
     if step is None:
         step = bucket_step(zones)
-    zb = broadcast_if_small(zone_buckets(zones, step, cell_out, keep_zone))
+    vertices = largest_ring(zones)
+    zb = broadcast_if_small(zone_buckets(zones, step, vertices, cell_out, keep_zone))
     pts = points.withColumns({
         "__pbx": F.floor(F.col(lng) / step),
         "__pby": F.floor(F.col(lat) / step),
     })
     px, py = pts[lng], pts[lat]
-    test = strictly_inside(px, py, _E) if strict else crossing_inside(px, py, _E)
+    test = (strictly_inside if strict else crossing_inside)(px, py, _E, vertices)
     cond = (F.col("__pbx") == F.col("__zbx")) & (F.col("__pby") == F.col("__zby")) & test
     joined = pts.join(zb, cond, how)
     drop = ["__pbx", "__pby", "__zbx", "__zby"] + [c for c in zb.columns if c.startswith(_E)]

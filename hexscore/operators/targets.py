@@ -76,13 +76,12 @@ def targets_validate(
     return bad.unionByName(empty)
 
 
-def require_valid(problems: DataFrame, run: str, shown: int = 20) -> None:
-    """Raise :class:`TargetFileError` listing the bad lines, if there are any."""
-    rows = problems.orderBy(F.col("line_no").asc_nulls_first()).take(shown + 1)
+def require_valid(problems: DataFrame, run: str) -> None:
+    """Raise :class:`TargetFileError` listing all bad lines of the file, if there are any."""
+    rows = problems.orderBy(F.col("line_no").asc_nulls_first()).collect()
     if rows:
-        listed = "; ".join(f"line {r.line_no}: {r.value!r} ({r.problem})" for r in rows[:shown])
-        more = " ..." if len(rows) > shown else ""
-        raise TargetFileError(f"target file {run!r} is not valid: {listed}{more}")
+        listed = "; ".join(f"line {r.line_no}: {r.value!r} ({r.problem})" for r in rows)
+        raise TargetFileError(f"target file {run!r} is not valid: {listed}")
 
 
 def targets_ingest(target_list: DataFrame, zones: DataFrame, run: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:

@@ -370,6 +370,43 @@ def activity_score_run(spark: SparkSession, data_dir: str, run: str = DEFAULT_RU
     return result.scores.select(*cols).join(result.population, "cell", "left").select(*cols, "population")
 
 
+def map_layers_publish(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, folder: str | None = None) -> DataFrame:
+    """Write both map layers of a run into ``folder`` (by default a new one), over those of an earlier run.
+
+    Returns the lines of both files as read back: ``layer``, ``h3_index``, ``value``.
+    """
+    r, folder = _inputs(spark, data_dir, run), folder or scratch_dir(spark, "map-layers")
+    population = st.population_features(r).join(r.zones.select("cell", "h3"), "cell")
+    layers = {
+        "economic": files.export_economic(_scores(r), folder, r.resolution, "h3_index"),
+        "population": files.export_population(population, folder, r.resolution, "h3_index"),
+    }
+    economic, people = (files.read_export(spark, path, "h3_index STRING, value DOUBLE").select(F.lit(layer).alias("layer"), "h3_index", "value") for layer, path in layers.items())
+    return economic.union(people)
+
+
+def area_report(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    """Every target by rank, with what its tier means and the feature that adds most to its score."""
+    r = _inputs(spark, data_dir, run)
+    return sc.report(_scores(r), model).join(r.targets.select("cell", "h3"), "cell").select(
+        "rank", "cell", "h3", "score", "tier", "interpretation", "top_feature")
+
+
+def source_gaps(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """How much each source has for every target, and where people live but no building is on file."""
+    r = _inputs(spark, data_dir, run)
+    places = st.read_places(r).groupBy(F.col("search_cell").alias("cell")).agg(F.count("*").alias("place_rows"))
+    box = tgt.pruning_box(r.target_zones)
+    buildings = bld.all_in_targets(r.tables.buildings(), r.target_zones, box=box, step=r.step).groupBy("cell").agg(F.count("*").alias("building_rows"))
+    light = st.light_features(r).select("cell", F.col("pixel_count").alias("light_pixels"))
+    people = st.population_features(r).select("cell", "population")
+    out = r.targets.select("cell")
+    for part in (places, light, buildings, people):
+        out = out.join(part, "cell", "left")
+    out = out.select("cell", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("place_rows", "light_pixels", "building_rows")), F.coalesce("population", F.lit(0.0)).alias("population"))
+    return out.withColumn("building_gap", (F.col("building_rows") == 0) & (F.col("population") > 0))
+
+
 # ---------------------------------------------------------------- monitoring, neighbourhoods, several runs
 
 def scrape_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:

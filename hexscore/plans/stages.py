@@ -188,7 +188,8 @@ def light_feature_stage(inputs: Inputs, layout: Layout, place_table: str | None
 
 
 def population_stage(inputs: Inputs, layout: Layout) -> DataFrame:
-    """Write the population table; any raster problem fails the stage before anything is written."""
+    """Write the population table; after a failure no earlier table is left to export."""
+    files.withdraw_stage(inputs.spark, layout.population)
     ras.require_clean_tiles(tile_problems(inputs))
     files.write_stage(population_features(inputs), layout.population)
     return files.read_stage(inputs.spark, layout.population)

@@ -4,16 +4,38 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-# Zone rows carry a boundary ring (~200 bytes), so this stays well below the
-# memory of one executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of a side that is shipped to every executor, by the planner's size of its column types.
+BROADCAST_MAX_BYTES = 128 << 20
+
+# The tables kept since each open ``released`` block of this thread began.
+_kept = threading.local()
+
+
+@contextmanager
+def released():
+    """Release every table that the helpers below keep within the block, once it ends."""
+    outer, _kept.tables = getattr(_kept, "tables", None), []
+    try:
+        yield
+    finally:
+        for df in _kept.tables:
+            df.unpersist()
+        _kept.tables = outer
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if getattr(_kept, "tables", None) is not None:
+        _kept.tables.append(kept)
+    return kept
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,12 +80,12 @@ def materialized(df: DataFrame) -> DataFrame:
     point sources), which many later joins and size checks read.  Lost
     partitions are recomputed from the lineage.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = _keep(df)
     kept.count()
     return kept
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is small enough.
 
     The side is persisted while it is counted, so the broadcast is built from
@@ -71,7 +93,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     released and the plain DataFrame is returned, so the planner falls back
     to a shuffle join (with adaptive skew handling on the large side).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    max_rows = max_bytes // df._jdf.schema().defaultSize()
+    kept = _keep(df)
     n = kept.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(kept)

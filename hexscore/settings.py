@@ -49,14 +49,14 @@ DEFAULT_TIERS = (
 LOWEST_TIER = "Low"
 UNKNOWN_TIER = "Unknown"
 
-# One sentence per tier for reports, in our own words.
+# One sentence per tier, as planners' reports word it.
 TIER_NOTES = {
-    "Exceptional": "Among the busiest cells of the target set.",
-    "High": "Clearly above most cells of the target set.",
-    "Moderate": "Middle of the target set.",
-    "Emerging": "Some activity, below the middle of the target set.",
-    "Low": "Little measured activity relative to the target set.",
-    "Unknown": "No score could be computed.",
+    "Exceptional": "Exceptional economic activity and very high potential for commuter demand.",
+    "High": "High economic activity with strong expansion potential.",
+    "Moderate": "Moderate activity with good demand characteristics.",
+    "Emerging": "Emerging area with developing commercial activity.",
+    "Low": "Low economic activity and lower priority for expansion.",
+    "Unknown": "Unknown",
 }
 
 

@@ -21,14 +21,16 @@ TABLE_COLUMNS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    plain = os.path.join(data_dir, f"{name}.parquet")
-    return plain if os.path.exists(plain) or "://" in data_dir else os.path.join(data_dir, name)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` if there is one, else the folder ``<name>``; on any file system Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return os.path.join(data_dir, f"{name}.parquet" if fs.exists(path) else name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with the columns the jobs use."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(spark, data_dir, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
 

@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 from hexscore.functions.text import category_key
 from hexscore.operators import listings as ls
 from hexscore.operators import places as pl
-from hexscore.session import broadcast_if_small
+from hexscore.session import materialized, released
 from hexscore.sources import files
 
 SEARCH = ["search_cell", "category"]
 
+# Folders of the raw log, by a hash of the search. A batch rereads only those that it adds to.
+RAW_PARTS = 256
+
 
 def _paths(store: str) -> dict[str, str]:
     root = store.rstrip("/")
@@ -47,15 +50,22 @@ def start_listing_cleaner(
     paths = _paths(store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        with released():
+            clean_batch(batch, batch_id)
+
+    def clean_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").partitionBy("category").parquet(paths["raw"])
-        touched = broadcast_if_small(batch.select(*SEARCH).distinct())
-        raw = spark.read.parquet(paths["raw"]).join(touched, SEARCH, "left_semi")
+        batch = batch.withColumn("part", F.pmod(F.xxhash64(*SEARCH), F.lit(RAW_PARTS)).cast("int"))
+        batch.write.mode("append").partitionBy("part").parquet(paths["raw"])
+        touched = materialized(batch.select(*SEARCH, "part").distinct())
+        parts = [r.part for r in touched.select("part").distinct().collect()]
+        raw = spark.read.parquet(paths["raw"]).where(F.col("part").isin(parts)).drop("part").join(touched, SEARCH, "left_semi")
         clean = ls.listings_clean(raw).withColumn("batch", F.lit(batch_id).cast("bigint"))
         clean.write.mode("append").partitionBy("category_key").parquet(paths["places"])
         if zones is not None:
-            located = pl.locate(spark.read.parquet(paths["places"]).filter(F.col("batch") == batch_id), zones,
-                                step=step)
+            # A replay has appended the batch's rows once more.
+            own = spark.read.parquet(paths["places"]).filter(F.col("batch") == batch_id)
+            located = pl.locate(own.dropDuplicates(["search_cell", "category_key", "seq"]), zones, step=step)
             inside = located.filter(F.col("status") == "inside")
             counts = (
                 touched.select("search_cell", category_key(F.col("category")).alias("category_key"))

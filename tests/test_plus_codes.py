@@ -1,52 +1,16 @@
-"""Plus Code parsing and decoding against the plain-Python model, plus hand-made cases."""
+"""Plus Code parsing and decoding: codes worked out by hand, and nearest recovery by trying every cell."""
 
 from __future__ import annotations
 
-import os
+import random
 
 import pytest
 
 from hexscore.functions.pluscode import with_code_kind, with_decoded
-from hexscore.plans import jobs
-from tests import olc_model as olc
 
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_model(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {folder} data")
-    places = {(r.file_name, r.row_no): r.plus_code
-              for r in spark.read.parquet(f"{path}/places.parquet").select("file_name", "row_no", "plus_code").collect()}
-    got = {(r.file_name, r.row_no): (r.token, r.kind) for r in jobs.plus_code_parse(spark, path).collect()}
-    assert set(got) == set(places)
-    for key, text in places.items():
-        token = olc.token_of(text)
-        assert got[key] == (token, olc.kind_of(token)), (key, text)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_matches_model(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {folder} data")
-    centres = {r.cell: (r.center_lat, r.center_lng)
-               for r in spark.read.parquet(f"{path}/zones.parquet").select("cell", "center_lat", "center_lng").collect()}
-    read = {(r.search_cell, r.category_key, r.row_no): r.plus_code for r in jobs.places_read(spark, path).collect()}
-    rows = jobs.plus_code_decode(spark, path).collect()
-    assert len(rows) == len(read)
-    for r in rows:
-        token = olc.token_of(read[(r.search_cell, r.category_key, r.row_no)])
-        kind = olc.kind_of(token)
-        assert r.kind == kind
-        if kind == "full":
-            lat, lng = olc.decode_centre(token)
-        elif kind == "short":
-            lat, lng = olc.recover_centre(token, *centres[r.search_cell])
-        else:
-            assert r.lat is None and r.lng is None
-            continue
-        assert r.lat == pytest.approx(lat, abs=1e-9) and r.lng == pytest.approx(lng, abs=1e-9), token
+DIGITS = "23456789CFGHJMPQRVWX"
+# Degrees that one step of each digit pair stands for.
+STEPS = (20.0, 1.0, 0.05, 0.0025, 0.000125)
 
 
 CASES = [
@@ -83,7 +47,6 @@ def test_hand_cases(spark):
     got = {r.i: r.kind for r in with_code_kind(df, "plus_code").collect()}
     for i, (text, kind) in enumerate(CASES):
         assert got[i] == kind, text
-        assert olc.kind_of(olc.token_of(text)) == kind, text
 
 
 def test_documented_example_decodes(spark):
@@ -92,3 +55,28 @@ def test_documented_example_decodes(spark):
     row = with_decoded(df, "token", "kind", "ref_lat", "ref_lng", "lat", "lng").first()
     assert row.lat == pytest.approx(-5.8999375, abs=1e-12)
     assert row.lng == pytest.approx(-11.8999375, abs=1e-12)
+
+
+def centres(text: str, missing: int, axis: int, low: float, near: float) -> list[float]:
+    """Centres on one axis of all cells around ``near`` whose code ends in the given digits."""
+    digits = [DIGITS.index(d) for d in text.replace("+", "")[axis::2]]
+    steps = STEPS[missing : missing + len(digits)]
+    within = sum(d * s for d, s in zip(digits, steps)) + steps[-1] / 2
+    turn = STEPS[missing - 1]
+    return [low + k * turn + within for k in range(int((near - low) / turn) - 2, int((near - low) / turn) + 3)]
+
+
+def test_short_codes_recover_to_the_nearest_cell(spark):
+    rng = random.Random(4)
+    rows = []  # made-up codes and reference points
+    for _ in range(300):
+        missing = rng.choice([1, 2, 3])
+        code = "".join(rng.choices(DIGITS, k=8 - 2 * missing)) + "+" + "".join(rng.choices(DIGITS, k=2))
+        rows.append((code, missing, rng.uniform(-50, 50), rng.uniform(-140, 140)))
+    df = with_code_kind(spark.createDataFrame(rows, "code STRING, missing INT, ref_lat DOUBLE, ref_lng DOUBLE"), "code", token="token", kind="kind")
+    got = with_decoded(df, "token", "kind", "ref_lat", "ref_lng", "lat", "lng").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        for value, ref, axis, low in ((r.lat, r.ref_lat, 0, -90.0), (r.lng, r.ref_lng, 1, -180.0)):
+            nearest = min(centres(r.code, r.missing, axis, low, ref), key=lambda c: abs(c - ref))
+            assert value == pytest.approx(nearest, abs=1e-9), r.code
