@@ -16,7 +16,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     A table stored as one file is streamed from its folder with a file-name
     filter, since a file stream source watches folders.
     """
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
