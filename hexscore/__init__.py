@@ -10,7 +10,7 @@ Layout:
 * ``functions``  Column-expression building blocks (cell ids, Plus Codes,
   listing text, planar geometry).  No Spark jobs of their own.
 * ``sources``    Readers and writers: the input tables, CSV place files,
-  stage tables, map exports and raster ingest.
+  stage tables, and map exports.
 * ``operators``  DataFrame -> DataFrame steps: targets, spatial joins,
   feature branches, scoring, clustering and monitoring reports.
 * ``plans``      Composite stages and the whole run, plus one job per named
