@@ -5,28 +5,34 @@ from each is a table key. So 2 x 10 x 2 minhashes give 100 tables of 4 minhashes
 similarity 0.75 miss each other in all tables in about one case of 2,000.
 
 In each table, the documents of one key are linked to the smallest ``HUBS`` of them, not all to each
-other. A task does so for its own documents first and sends only the smallest of each key on. So a
-document can miss a near copy only if, in every table that the two share, ``HUBS`` smaller documents
-that are similar to neither also have the key. All links are confirmed on the full sets.
+other. A task does so for its own documents first and sends only the smallest of each key on. Links are
+confirmed on the full sets and give groups. Then the rest is compared exactly: documents that share a
+key but are still in different groups. So a group of any size costs a few links per document, and no
+link between two groups is lost.
 """
 
 from __future__ import annotations
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexscore.llm.arrays import ODD, WHITE_SPACE, dealt, mixed, undealt, word_bounds, word_hashes
+from hexscore.llm.arrays import ODD, WHITE_SPACE, binaries, dealt, mixed, undealt, word_bounds, word_hashes
 from hexscore.llm.tokenizer import slices
 from hexscore.operators.components import smallest_connected
-from hexscore.session import ensure_checkpoint_dir
+from hexscore.session import ensure_checkpoint_dir, scratch_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75
 COLLECTIONS = 10
 HASHES = 2
 HUBS = 3
+#: Documents of a key that a task sends on. Up to one less, the links to hubs are all pairs.
+SENT = HUBS + 2
+MINHASHES = 2 * COLLECTIONS * HASHES
 #: Table keys that one task compares at once, on average.
 BUCKET_KEYS = 250_000
 
@@ -34,6 +40,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 KEYS = np.dtype([("key", "<u8"), ("doc", "<i8")])
 LINKS = np.dtype([("doc", "<i8"), ("hub", "<i8")])
+SETS = np.dtype([("doc", "<i8"), ("n_shingles", "<i8"), ("print", "<i8"), ("minhashes", "u1", (MINHASHES,))])
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +64,10 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, total
 
 
-def table_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The table keys of texts that have shingles: a row per text, a column per table."""
+def table_keys(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table keys of texts that have shingles, and a byte of each minhash: a row per text."""
     rng = np.random.default_rng(5)
-    sides = []
+    sides, short = [], []
     for _ in range(2):
         side = np.zeros((COLLECTIONS, len(bounds) - 1), np.uint64)
         for collection in side:
@@ -69,17 +76,19 @@ def table_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
                 y *= rng.integers(1 << 63, dtype=np.uint64) | np.uint64(1)
                 y ^= y >> np.uint64(32)
                 y *= ODD
-                collection[:] = mixed(collection * ODD + np.minimum.reduceat(y, bounds[:-1]))
+                least = np.minimum.reduceat(y, bounds[:-1])
+                collection[:] = mixed(collection * ODD + least)
+                short.append(mixed(least).astype(np.uint8))
         sides.append(side)
     table = np.arange(COLLECTIONS**2, dtype=np.uint64).reshape(COLLECTIONS, COLLECTIONS, 1)
-    return mixed((sides[0][:, None] + table) * ODD + sides[1][None]).reshape(COLLECTIONS**2, -1).T
+    return mixed((sides[0][:, None] + table) * ODD + sides[1][None]).reshape(COLLECTIONS**2, -1).T, np.array(short).T
 
 
-def linked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``HUBS`` smallest documents of each key, and the distinct links of larger ones to each of them."""
+def linked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, each row's place among those of its key, and the links of larger documents to the hubs."""
     keys = keys[np.lexsort((keys["doc"], keys["key"]))]
     if not len(keys):
-        return keys, np.zeros(0, LINKS)
+        return keys, np.zeros(0, np.int64), np.zeros(0, LINKS)
     keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
     at = np.arange(len(keys))
     first = np.maximum.accumulate(np.where(np.r_[True, keys["key"][1:] != keys["key"][:-1]], at, 0))
@@ -88,48 +97,107 @@ def linked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         larger = np.flatnonzero(at - first > k)
         links.append(np.empty(len(larger), LINKS))
         links[-1]["doc"], links[-1]["hub"] = keys["doc"][larger], keys["doc"][first[larger] + k]
-    return keys[at - first < HUBS], np.unique(np.concatenate(links))
+    return keys, at - first, np.unique(np.concatenate(links))
+
+
+def equal_sets(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the smallest document of each distinct set is, and links of the others to it."""
+    order = np.lexsort((sets["doc"], sets["print"]))
+    if not len(order):
+        return order, np.zeros(0, LINKS)
+    docs, prints = sets["doc"][order], sets["print"][order]
+    first = np.maximum.accumulate(np.where(np.r_[True, prints[1:] != prints[:-1]], np.arange(len(order)), 0))
+    copies = docs > docs[first]
+    links = np.empty(copies.sum(), LINKS)
+    links["doc"], links["hub"] = docs[copies], docs[first[copies]]
+    return order[~copies], links
 
 
 def candidate_links(docs: DataFrame, buckets: int) -> DataFrame:
-    """One row per document with ``n_shingles``, and one per candidate link with ``hub_id``."""
+    """Three kinds of rows, told apart by what isn't null.
+
+    One per document, with ``n_shingles``, ``print`` (a hash of its set) and ``minhashes``; one per candidate
+    link, with ``hub_id``; and one per ``key`` and document where the links to hubs aren't all pairs.
+    """
 
     def sketch(batches):
         for batch in batches:
-            low, keys, sizes = 0, [np.zeros(0, KEYS)], []
-            ids = batch.column(0).to_numpy()
+            low, keys = 0, [np.zeros((0, COLLECTIONS**2), np.uint64)]
+            sets = np.zeros(len(batch), SETS)
+            sets["doc"] = batch.column(0).to_numpy()
             for data, bounds in slices(batch.column(1)):
-                own, (values, bounds) = ids[low : low + len(bounds) - 1], shingles(data, bounds)
+                values, bounds = shingles(data, bounds)
+                own = sets[low : low + len(bounds) - 1]
                 low += len(own)
-                sizes += [len(np.unique(values[i:j])) for i, j in zip(bounds.tolist(), bounds[1:].tolist())]
-                some = np.diff(bounds) > 0
+                distinct = [np.unique(values[i:j]) for i, j in zip(bounds.tolist(), bounds[1:].tolist())]
+                own["n_shingles"] = [len(x) for x in distinct]
+                own["print"] = np.array([mixed(x).sum(dtype=np.uint64) for x in distinct], np.uint64).view(np.int64)
+                some = own["n_shingles"] > 0
                 if some.any():
-                    out = np.empty((some.sum(), COLLECTIONS**2), KEYS)
-                    out["key"], out["doc"] = table_keys(values, np.r_[bounds[:-1][some], bounds[-1]]), own[some][:, None]
-                    keys.append(out.ravel())
-            firsts, links = linked(np.concatenate(keys))
-            bucket, data = dealt((firsts["key"] % np.uint64(buckets)).astype(np.int64), firsts)
-            yield result("key", bucket, data)
+                    table, own["minhashes"][some] = table_keys(values, np.r_[bounds[:-1][some], bounds[-1]])
+                    keys.append(table)
+            some = sets[sets["n_shingles"] > 0]
+            chosen, copies = equal_sets(some)
+            out = np.empty((len(chosen), COLLECTIONS**2), KEYS)
+            out["key"], out["doc"] = np.concatenate(keys)[chosen], some["doc"][chosen][:, None]
+            out, place, links = linked(out.ravel())
+            sent, rest, links = out[place < SENT], out[place >= SENT], np.concatenate([links, copies])
+            yield result("key", *dealt((sent["key"] % np.uint64(buckets)).astype(np.int64), sent))
+            yield result("rest", *dealt(rest["doc"] % buckets, rest))
             yield result("link", *dealt(links["doc"] % buckets, links))
-            counted = np.empty(len(ids), LINKS)
-            counted["doc"], counted["hub"] = ids, sizes
-            yield result("size", *dealt(ids % buckets, counted))
+            yield result("set", *dealt(sets["doc"] % buckets, sets))
 
     def result(kind: str, bucket: pa.Array, data: pa.Array) -> pa.RecordBatch:
         return pa.record_batch({"kind": pa.array([kind] * len(bucket), pa.string()), "bucket": bucket, "data": data})
 
     def meet(table: pa.Table) -> pa.Table:
-        of = {k: table.filter(pa.array([x == k for x in table["kind"].to_pylist()], pa.bool_()))["data"] for k in ("key", "link", "size")}
-        links = np.unique(np.concatenate([linked(undealt(of["key"], KEYS))[1], undealt(of["link"], LINKS)]))
-        sizes = undealt(of["size"], LINKS)
-        none = lambda n: pa.nulls(n, pa.int64())
-        return pa.table({
-            "id": np.concatenate([links["doc"], sizes["doc"]]),
-            "hub_id": pa.concat_arrays([pa.array(links["hub"]), none(len(sizes))]),
-            "n_shingles": pa.concat_arrays([none(len(links)), pa.array(sizes["hub"])]),
-        })
+        of = {k: table.filter(pa.array([x == k for x in table["kind"].to_pylist()], pa.bool_()))["data"] for k in ("key", "rest", "link", "set")}
+        keys, place, links = linked(undealt(of["key"], KEYS))
+        group = np.cumsum(place == 0) - 1
+        crowded = np.concatenate([keys[np.bincount(group)[group] >= SENT] if len(keys) else keys, undealt(of["rest"], KEYS)])
+        links, sets = np.unique(np.concatenate([links, undealt(of["link"], LINKS)])), undealt(of["set"], SETS)
+        minhashes = binaries(np.ascontiguousarray(sets["minhashes"]).ravel(), np.arange(len(sets) + 1) * MINHASHES)
+        parts = [
+            {"id": sets["doc"], "n_shingles": sets["n_shingles"], "print": sets["print"], "minhashes": minhashes},
+            {"id": links["doc"], "hub_id": links["hub"]},
+            {"id": crowded["doc"], "key": crowded["key"].astype(np.int64)},
+        ]
+        tables = [pa.table({k: v if isinstance(v, pa.Array) else pa.array(np.ascontiguousarray(v)) for k, v in part.items()}) for part in parts]
+        return pa.concat_tables(tables, promote_options="default").select(["id", "n_shingles", "print", "minhashes", "hub_id", "key"])
+
+    dealt_rows = docs.mapInArrow(sketch, "kind string, bucket long, data binary")
+    return dealt_rows.groupBy("bucket").applyInArrow(meet, "id long, n_shingles long, print long, minhashes binary, hub_id long, key long")
+
+
+def between_groups(crowded: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of documents that share a table key but not a group: ``id``, ``hub_id`` and their groups.
+
+    Keys within one group drop out, and equal sets of a group count once. Pairs whose sizes or minhashes
+    rule out a link drop out too: the minhashes only below 4.5 standard deviations of what a link has.
+    """
+    share = similarity / 100
+    least = MINHASHES * share - 4.5 * sqrt(MINHASHES * share * (1 - share))
+
+    def alike(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, MINHASHES) for c in ("minhashes", "hub_minhashes"))
+            yield batch.select(["id", "hub_id", "component", "hub_component"]).filter(pa.array((a == b).sum(1) >= least))
+
+    sets = crowded.join(known.select("id", "component", "print", "n_shingles"), "id").groupBy("key", "component", "print").agg(F.min(F.struct("id", "n_shingles")).alias("one"))
+    sets = sets.select("key", "component", "one.*")
+    mixed_keys = sets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    own = sets.join(mixed_keys, "key")
+    other = own.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("id", "component", "n_shingles")))
+    sizes = f"100 * least(n_shingles, hub_n_shingles) >= {similarity} * greatest(n_shingles, hub_n_shingles)"
+    pairs = own.join(other, "key").where(f"component > hub_component AND {sizes}").select("id", "hub_id", "component", "hub_component").distinct()
+    minhashes = known.select("id", "minhashes")
+    both = pairs.join(minhashes, "id").join(minhashes.select(F.col("id").alias("hub_id"), F.col("minhashes").alias("hub_minhashes")), "hub_id")
+    return both.mapInArrow(alike, "id long, hub_id long, component long, hub_component long")
+
 
-    return docs.mapInArrow(sketch, "kind string, bucket long, data binary").groupBy("bucket").applyInArrow(meet, "id long, hub_id long, n_shingles long")
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Both texts of pairs of ``id`` and ``hub_id``."""
+    return pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub_id"), F.col("text").alias("hub_text")), "hub_id")
 
 
 def confirmed(pairs: DataFrame, similarity: int) -> DataFrame:
@@ -162,14 +230,19 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     A null or empty text has no shingles and is linked with nothing. Rows with one id are one
     document, with the largest of their sets' sizes; rows with a null id are left out. Other columns aren't read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     buckets = max(16, -(-texts.count() * COLLECTIONS**2 // BUCKET_KEYS))
-    found = candidate_links(texts, buckets).checkpoint()
+    store = scratch_dir(spark, "near-duplicates")
+    candidate_links(texts, buckets).write.parquet(store)
+    found = spark.read.parquet(store)
     links = found.where("hub_id IS NOT NULL").select("id", "hub_id").distinct()
-    hubs = texts.select(F.col("id").alias("hub_id"), F.col("text").alias("hub_text"))
-    edges = confirmed(links.join(texts, "id").join(hubs, "hub_id"), similarity)
-    groups = smallest_connected(edges).withColumnRenamed("node", "id")
-    sizes = found.where("hub_id IS NULL").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    component = F.coalesce("component", "id")
-    return sizes.join(groups, "id", "left").select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    groups = smallest_connected(confirmed(with_texts(links, texts), similarity)).withColumnRenamed("node", "id")
+    sets = found.where("n_shingles IS NOT NULL").groupBy("id").agg(F.max(F.struct("n_shingles", "print", "minhashes")).alias("set"))
+    known = sets.join(groups, "id", "left").select("id", "set.*", F.coalesce("component", "id").alias("component")).checkpoint()
+    rest = with_texts(between_groups(found.where("key IS NOT NULL").select("key", "id"), known, similarity), texts)
+    bridges = confirmed(rest.select(F.col("component").alias("id"), "text", F.col("hub_component").alias("hub_id"), "hub_text"), similarity)
+    merged = smallest_connected(bridges).select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    component = F.coalesce("smallest", "component")
+    return known.join(merged, "component", "left").select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))

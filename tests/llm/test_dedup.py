@@ -67,6 +67,16 @@ def test_near_duplicates(odd_docs, odd_texts):
     assert len(set(group.values())) < len(sets) - 6
 
 
+def test_copies_that_only_their_original_links(spark):
+    """Each copy has other words changed, so copies are alike to the original only, which has the largest id."""
+    words = [f"w{i}" for i in range(200)]
+    copies = [[f"new{k}" if i % 50 == k else w for i, w in enumerate(words)] for k in range(5, 45, 5)]
+    rows = [(i, " ".join(c)) for i, c in enumerate([*copies, words])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 4):  # copies that meet within one task, and between tasks
+        assert {r.component_id for r in near_duplicates(docs.repartition(parts)).collect()} == {0}
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_bytes(no_docs).count() == remove_repeated_passages(no_docs).count() == near_duplicates(no_docs).count() == 0
 
