@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexscore.llm.arrays import ODD, WHITE_SPACE, binaries, dealt, mixed, undealt, word_bounds, word_hashes
+from hexscore.llm.arrays import ODD, WHITE_SPACE, dealt, mixed, undealt, word_bounds, word_hashes
 from hexscore.llm.tokenizer import slices
 from hexscore.operators.components import smallest_connected
 from hexscore.session import ensure_checkpoint_dir, scratch_dir
@@ -33,6 +33,8 @@ HUBS = 3
 #: Documents of a key that a task sends on. Up to one less, the links to hubs are all pairs.
 SENT = HUBS + 2
 MINHASHES = 2 * COLLECTIONS * HASHES
+#: Columns that hold a byte of each minhash, eight to a column.
+BYTES = [f"bytes_{k}" for k in range(MINHASHES // 8)]
 #: Table keys that one task compares at once, on average.
 BUCKET_KEYS = 250_000
 
@@ -116,7 +118,7 @@ def equal_sets(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def candidate_links(docs: DataFrame, buckets: int) -> DataFrame:
     """Three kinds of rows, told apart by what isn't null.
 
-    One per document, with ``n_shingles``, ``print`` (a hash of its set) and ``minhashes``; one per candidate
+    One per document, with ``n_shingles``, ``print`` (a hash of its set) and a byte of each minhash; one per candidate
     link, with ``hub_id``; and one per ``key`` and document where the links to hubs aren't all pairs.
     """
 
@@ -156,17 +158,25 @@ def candidate_links(docs: DataFrame, buckets: int) -> DataFrame:
         group = np.cumsum(place == 0) - 1
         crowded = np.concatenate([keys[np.bincount(group)[group] >= SENT] if len(keys) else keys, undealt(of["rest"], KEYS)])
         links, sets = np.unique(np.concatenate([links, undealt(of["link"], LINKS)])), undealt(of["set"], SETS)
-        minhashes = binaries(np.ascontiguousarray(sets["minhashes"]).ravel(), np.arange(len(sets) + 1) * MINHASHES)
+        short = np.ascontiguousarray(sets["minhashes"]).view("<i8")
         parts = [
-            {"id": sets["doc"], "n_shingles": sets["n_shingles"], "print": sets["print"], "minhashes": minhashes},
+            {"id": sets["doc"], "n_shingles": sets["n_shingles"], "print": sets["print"], **dict(zip(BYTES, short.T))},
             {"id": links["doc"], "hub_id": links["hub"]},
             {"id": crowded["doc"], "key": crowded["key"].astype(np.int64)},
         ]
-        tables = [pa.table({k: v if isinstance(v, pa.Array) else pa.array(np.ascontiguousarray(v)) for k, v in part.items()}) for part in parts]
-        return pa.concat_tables(tables, promote_options="default").select(["id", "n_shingles", "print", "minhashes", "hub_id", "key"])
+        tables = [pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in part.items()}) for part in parts]
+        return pa.concat_tables(tables, promote_options="default").select(["id", "n_shingles", "print", "hub_id", "key", *BYTES])
 
     dealt_rows = docs.mapInArrow(sketch, "kind string, bucket long, data binary")
-    return dealt_rows.groupBy("bucket").applyInArrow(meet, "id long, n_shingles long, print long, minhashes binary, hub_id long, key long")
+    return dealt_rows.groupBy("bucket").applyInArrow(meet, ", ".join(f"{c} long" for c in ("id", "n_shingles", "print", "hub_id", "key", *BYTES)))
+
+
+def unequal_bytes(a: str, b: str) -> str:
+    """SQL for the number of bytes in which two whole numbers differ."""
+    bits = f"({a} ^ {b})"
+    for n in (4, 2, 1):  # the lowest bit of each byte becomes 1 if any of its bits is
+        bits = f"({bits} | shiftrightunsigned({bits}, {n}))"
+    return f"bit_count({bits} & {0x0101010101010101}L)"
 
 
 def between_groups(crowded: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
@@ -177,22 +187,16 @@ def between_groups(crowded: DataFrame, known: DataFrame, similarity: int) -> Dat
     """
     share = similarity / 100
     least = MINHASHES * share - 4.5 * sqrt(MINHASHES * share * (1 - share))
-
-    def alike(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, MINHASHES) for c in ("minhashes", "hub_minhashes"))
-            yield batch.select(["id", "hub_id", "component", "hub_component"]).filter(pa.array((a == b).sum(1) >= least))
-
-    sets = crowded.join(known.select("id", "component", "print", "n_shingles"), "id").groupBy("key", "component", "print").agg(F.min(F.struct("id", "n_shingles")).alias("one"))
+    columns = ["id", "n_shingles", *BYTES]
+    sets = crowded.join(known.select("component", "print", *columns), "id").groupBy("key", "component", "print").agg(F.min(F.struct(*columns)).alias("one"))
     sets = sets.select("key", "component", "one.*")
     mixed_keys = sets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     own = sets.join(mixed_keys, "key")
-    other = own.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("id", "component", "n_shingles")))
+    other = own.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("component", *columns)))
     sizes = f"100 * least(n_shingles, hub_n_shingles) >= {similarity} * greatest(n_shingles, hub_n_shingles)"
-    pairs = own.join(other, "key").where(f"component > hub_component AND {sizes}").select("id", "hub_id", "component", "hub_component").distinct()
-    minhashes = known.select("id", "minhashes")
-    both = pairs.join(minhashes, "id").join(minhashes.select(F.col("id").alias("hub_id"), F.col("minhashes").alias("hub_minhashes")), "hub_id")
-    return both.mapInArrow(alike, "id long, hub_id long, component long, hub_component long")
+    unequal = " + ".join(unequal_bytes(c, f"hub_{c}") for c in BYTES)
+    alike = f"component > hub_component AND {sizes} AND {unequal} <= {MINHASHES - least}"
+    return own.join(other, "key").where(alike).select("id", "hub_id", "component", "hub_component").distinct()
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -239,7 +243,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     found = spark.read.parquet(store)
     links = found.where("hub_id IS NOT NULL").select("id", "hub_id").distinct()
     groups = smallest_connected(confirmed(with_texts(links, texts), similarity)).withColumnRenamed("node", "id")
-    sets = found.where("n_shingles IS NOT NULL").groupBy("id").agg(F.max(F.struct("n_shingles", "print", "minhashes")).alias("set"))
+    sets = found.where("n_shingles IS NOT NULL").groupBy("id").agg(F.max(F.struct("n_shingles", "print", *BYTES)).alias("set"))
     known = sets.join(groups, "id", "left").select("id", "set.*", F.coalesce("component", "id").alias("component")).checkpoint()
     rest = with_texts(between_groups(found.where("key IS NOT NULL").select("key", "id"), known, similarity), texts)
     bridges = confirmed(rest.select(F.col("component").alias("id"), "text", F.col("hub_component").alias("hub_id"), "hub_text"), similarity)
