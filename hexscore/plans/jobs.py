@@ -7,7 +7,7 @@ Jobs that write files write below the session's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexscore.operators import buildings as bld
@@ -20,6 +20,7 @@ from hexscore.operators import scoring as sc
 from hexscore.operators import weights as wts
 from hexscore.operators import places as pl
 from hexscore.operators import targets as tgt
+from hexscore.operators.spatial import assign_cells
 from hexscore.session import broadcast_if_small, materialized, scratch_dir
 from hexscore.settings import DEFAULT_MODEL, DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES, ScoreModel
 from hexscore.sources import files
@@ -407,6 +408,21 @@ def source_gaps(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> D
     return out.withColumn("building_gap", (F.col("building_rows") == 0) & (F.col("population") > 0))
 
 
+def underserved_areas(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Each target's rank by score next to its rank by rides: a large ``gap`` is activity that few rides serve.
+
+    A ride counts once in each target where it begins or ends. Ranks are over one row per target.
+    """
+    r = _inputs(spark, data_dir, run)
+    ends = r.tables.read("rides").select("ride_id", F.explode(F.array(*(
+        F.struct(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lng").alias("lng")) for end in ("board", "alight")))).alias("end"))
+    located = assign_cells(ends.select("ride_id", "end.*"), r.target_zones, how="inner", step=r.step)
+    rides = located.groupBy("cell").agg(F.count_distinct("ride_id").alias("rides"))
+    out = _scores(r).select("cell", "score", "tier").join(rides, "cell", "left").withColumn("rides", F.coalesce("rides", F.lit(0).cast("bigint")))
+    out = out.withColumns({f"{name}_rank": F.rank().over(Window.orderBy(F.desc(c))) for name, c in (("score", "score"), ("ride", "rides"))})
+    return out.withColumn("gap", F.col("ride_rank") - F.col("score_rank"))
+
+
 # ---------------------------------------------------------------- monitoring, neighbourhoods, several runs
 
 def scrape_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
