@@ -1,7 +1,12 @@
 """The deduplication operators against brute force over every window and every pair."""
 
+import random
 import re
 
+import numpy as np
+import pytest
+
+from hexscore.llm import near_dedup
 from hexscore.llm.near_dedup import near_duplicates
 from hexscore.llm.substring_dedup import remove_repeated_passages
 from hexscore.llm.suffix_dedup import remove_repeated_bytes
@@ -77,6 +82,44 @@ def test_copies_that_only_their_original_links(spark):
         assert {r.component_id for r in near_duplicates(docs.repartition(parts)).collect()} == {0}
 
 
+@pytest.mark.parametrize("block, sample", [(1000, 1000), (7, 60)])
+def test_links_between_groups(spark, monkeypatch, block, sample):
+    """Versions of made-up texts, each alike to the one before and the one after only, beside versions that are too far apart."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(near_dedup, "SAMPLE", sample)
+    rng, texts = random.Random(4), []
+    for changes in (3, 4, 5):
+        words = [f"w{i}" for i in range(150)]
+        for version in range(25):
+            for at in rng.sample(range(5, 145, 6), changes):
+                words[at] = f"new{changes}x{version}x{at}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(group))
+    assert 3 < len(set(group)) < 50
+
+
+def test_samples_of_sets_keep_every_link():
+    """Sets of whole numbers made up for the test, from equal to unlike, with all or only the smallest of their numbers."""
+    rng = np.random.default_rng(1)
+    base = rng.integers(1 << 62, size=3000).astype(np.uint64)
+    full = [np.unique(np.r_[base[k * 30 :], rng.integers(1 << 62, size=k * 30).astype(np.uint64)]) for k in range(30)] + [np.unique(base[:200]), np.unique(base[:180])]
+    every = np.arange(len(full))
+    links = {(i, j) for i, a in enumerate(full) for j, b in enumerate(full) if 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))}
+    for size in (5000, 1000):
+        whole = np.array([len(x) <= size for x in full])
+        found = {(int(i), int(j)) for i, js in near_dedup.alike([x[:size] for x in full], whole, every, every, 75) for j in js}
+        assert found == links if whole.all() else links <= found and len(found) < 1.5 * len(links)
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_bytes(no_docs).count() == remove_repeated_passages(no_docs).count() == near_duplicates(no_docs).count() == 0
 
