@@ -184,7 +184,10 @@ def _located_listings(r: Inputs, targets_only: bool) -> DataFrame:
 
 
 def listing_place_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = _inputs(spark, data_dir, run)
+    return _listing_features(_inputs(spark, data_dir, run))
+
+
+def _listing_features(r: Inputs) -> DataFrame:
     located = _located_listings(r, targets_only=True)
     return pl.place_counts(located, r.targets, _listing_categories(r), F.col("hotel_price").cast("double"))
 
@@ -455,6 +458,28 @@ def scores_by_run(spark: SparkSession, data_dir: str, run_suffix: str = "_full",
     return sc.score(per_run, model, by=["run_name"]).select("run_name", "cell", "score", "tier")
 
 
+def score_changes(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, folder: str | None = None,
+                  model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
+    """How each target's score and tier moved from the earlier collection (places) to the new one (listings).
+
+    Light and building features are shared; each score is relative to its own collection. Both score
+    tables stay below ``folder`` (a new one by default), where every call adds a version.
+    """
+    r = _inputs(spark, data_dir, run)
+    earlier, listed = _features(r, model), _listing_features(r)
+    renewed = [f for f in dict.fromkeys(model.features) if f in listed.columns]
+    later = earlier.drop(*renewed).join(listed.select("cell", *renewed), "cell", "left")
+    root = folder or scratch_dir(spark, "score-history")
+    kept = []
+    for collection, side, features in (("places", "before", earlier), ("listings", "after", later)):
+        written = files.write_stage(sc.score(features, model), f"{root}/{collection}")
+        kept.append(spark.read.parquet(written).select(
+            "cell", F.col("score").alias(f"score_{side}"), F.col("tier").alias(f"tier_{side}")))
+    change = (F.col("score_after") - F.col("score_before")).alias("change")
+    return kept[0].join(kept[1], "cell").select(
+        "cell", "score_before", "score_after", change, "tier_before", "tier_after")
+
+
 def listings_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all listings and append them to a new place store; return the store's rows."""
     store = scratch_dir(spark, "place-store")
