@@ -183,9 +183,10 @@ def families(crowded: DataFrame, known: DataFrame) -> DataFrame:
     shared = sets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = sets.join(shared, "key").select("component", "low", "one.*").distinct().checkpoint()
     family = smallest_connected(members.select(F.col("component").alias("src"), F.col("low").alias("dst")))
-    members = members.select("id", "n_shingles", "component").distinct().join(family.select(F.col("node").alias("component"), F.col("component").alias("family")), "component")
+    family = broadcast_if_small(family.select(F.col("node").alias("component"), F.col("component").alias("family")))
+    members = members.select("id", "n_shingles", "component").distinct().join(family, "component")
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    return members.join(blocks, "family").select("id", "n_shingles", "component", "family", "blocks")
+    return members.join(broadcast_if_small(blocks), "family").select("id", "n_shingles", "component", "family", "blocks")
 
 
 def alike(sets: list[np.ndarray], whole: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: int):
