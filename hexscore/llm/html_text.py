@@ -4,6 +4,9 @@ A page is cut into blocks at its block-level tags. The first pass decides each b
 stands, its length, its share of linked characters and its share of frequent function words. Short
 blocks that say too little stay open; the second pass gives them the label of the nearest decided
 block in the same part of the page.
+
+Menus, comments, forms and the like are asides and don't count. Layouts use some of the same names for
+what holds the whole page, so an aside that the page's most running text stands in is none.
 """
 
 from __future__ import annotations
@@ -39,13 +42,18 @@ BLOCKS = frozenset(
 )
 #: Elements whose content isn't text of the page.
 HIDDEN = "script|style|noscript|template|textarea|title|select|button|iframe|object|svg|canvas|audio|video"
-#: Elements that never hold main text, and words in class, id or role that say the same of an element.
+#: Elements that hold no main text as a rule, and names in class, id or role that say the same of an element.
 ASIDE = frozenset("aside dialog footer form menu nav".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related reply "
-    "replies respond search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
+    "replies respond search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget widgets "
+    "ad-container ad-slot author-box breadcrumb-nav comment-body comment-content comment-list comment-respond comments-area comments-section cookie-banner cookie-bar "
+    "cookie-consent cookie-notice disqus_thread main-menu main-nav main-navigation nav-links nav-menu newsletter-signup page-footer page-header post-navigation "
+    "related-articles related-posts share-buttons sharedaddy site-footer site-header site-navigation skip-link social-links social-share widget-area".split()
 )
+#: Those of them that may as well hold the whole page.
+WRAPPERS = frozenset("banner form header masthead modal page-header popup search share sharing sidebar site-header social toolbar widget widget-area widgets".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -53,7 +61,6 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_WORD_PARTS = re.compile(r"[^a-z]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -61,22 +68,26 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 class Block:
     text: str
     linked: int
-    aside: bool
+    asides: tuple[str, ...]
+    """What marks each aside around the block, from the outermost."""
     part: int
     """The article or main element that the block stands in, counted from 1; 0 outside."""
+    direct: bool
+    """Whether that element stands inside all the asides."""
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that have text, in order."""
     out: list[Block] = []
-    open_: list[tuple[str, bool, int]] = []
+    open_: list[tuple[str, tuple[str, ...], int, bool]] = []
     pieces: list[str] = []
-    aside, part, parts, linked, links, at = False, 0, 0, 0, 0, 0
+    asides, part, direct = (), 0, False
+    parts, linked, links, at = 0, 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(pieces)).split()):
-            out.append(Block(text, linked, aside, part))
+            out.append(Block(text, linked, asides, part, direct))
         pieces.clear()
         linked = 0
 
@@ -97,38 +108,59 @@ def blocks(html: str) -> list[Block]:
         if token[2]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
-                if open_[depth][1] != aside:
+                if open_[depth][1] != asides:
                     close()
-                _, aside, part = open_[depth]
+                _, asides, part, direct = open_[depth]
                 del open_[depth:]
         elif name not in VOID and not (token[4] or "").endswith("/"):
             if name == "p":  # a paragraph ends where the next one starts
                 while open_ and open_[-1][0] == "p":
-                    _, aside, part = open_.pop()
-            open_.append((name, aside, part))
+                    _, asides, part, direct = open_.pop()
+            open_.append((name, asides, part, direct))
             if name in ("article", "main"):
-                parts += 1
-                part = part or parts
-            if not aside and name not in ("html", "body", "article", "main") and is_aside(name, token[4], part):
+                if name == "main":
+                    asides = ()
+                if not direct:
+                    parts += 1
+                    part, direct = parts, True
+            elif name not in ("html", "body") and (mark := aside_mark(name, token[4], part)):
                 close()
-                aside = True
+                asides, direct = (*asides, mark), False
     pieces.append(html[at:])
     close()
     return out
 
 
-def is_aside(name: str, attributes: str, part: int) -> bool:
+def aside_mark(name: str, attributes: str, part: int) -> str | None:
+    """The name that makes an element an aside, if there is one."""
     if name in ASIDE or (name == "header" and not part):
-        return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool(names) and not ASIDE_NAMES.isdisjoint(_WORD_PARTS.split(names))
+        return name
+    names = ASIDE_NAMES.intersection(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split())
+    return min(names, key=lambda n: (n in WRAPPERS, n), default=None)
+
+
+def without_asides(found: list[Block]) -> list[Block]:
+    """The blocks that stand in no aside but those around the page's most running text."""
+    groups: dict[tuple, list[int]] = {}
+    for b in found:
+        running, wrapped = bool(by_itself(b)), WRAPPERS.issuperset(b.asides)
+        if wrapped:
+            rank = 3 + (b.direct or not b.asides) if running else 2 * b.direct
+        else:  # an article among comments, say, counts only if the page has no other
+            rank = int(running and b.direct)
+        group = groups.setdefault((b.part, b.asides), [0, 0])
+        group[0] = max(group[0], rank)
+        group[1] += len(b.text) if running else 0
+    best = max(groups, key=groups.get, default=None)
+    around = best[1] if best and groups[best][0] else ()
+    return [b for b in found if b.asides == around[: len(b.asides)]]
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the article, joined by line breaks; empty if there is none."""
-    found = blocks(html or "")
-    inside = any(b.part and not b.aside for b in found)
-    labels = [decided(b, inside) for b in found]
+    found = without_asides(blocks(html or ""))
+    inside = any(b.part for b in found)
+    labels = [False if inside and not b.part else by_itself(b) for b in found]
     final = list(labels)
     for i, label in enumerate(labels):
         if label is None:
@@ -137,10 +169,8 @@ def main_text(html: str | None) -> str:
     return "\n".join(b.text for b, good in zip(found, final) if good)
 
 
-def decided(block: Block, inside: bool) -> bool | None:
-    """Whether a block is main text, or None if it says too little. ``inside``: the page marks its article."""
-    if block.aside or (inside and not block.part):
-        return False
+def by_itself(block: Block) -> bool | None:
+    """Whether a block is main text by its own length, links and words, or None if it says too little."""
     if block.linked > LINKED * len(block.text):
         return False
     words = _LETTERS.findall(block.text.lower())
@@ -150,11 +180,11 @@ def decided(block: Block, inside: bool) -> bool | None:
 
 
 def neighbours(found: list[Block], labels: list[bool | None], i: int):
-    """The nearest decided blocks before and behind in the same part of the page, without asides."""
+    """The nearest decided blocks before and behind in the same part of the page."""
     for step in (-1, 1):
         j = i + step
         while 0 <= j < len(found) and found[j].part == found[i].part:
-            if labels[j] is not None and not found[j].aside:
+            if labels[j] is not None:
                 yield j, labels[j]
                 break
             j += step

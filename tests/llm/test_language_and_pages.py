@@ -39,6 +39,14 @@ def test_texts_without_language(spark, odd_docs, no_docs):
     (f"<article><p>{PARAGRAPH}</p><div class=comments><p>{PARAGRAPH}</p></div><p>Last</p></article><p>{PARAGRAPH}</p>", f"{PARAGRAPH}\nLast"),
     (f"<div><p>{PARAGRAPH}</p><ul><li><a href=1>More news</a><li><a href=2>Other news</a></ul></div><!-- <p>no</p> --><form>Name <input></form>", PARAGRAPH),
     ("<article><p>Be.</p></article><p a='unclosed", "Be."),
+    (f"<div class='layout has-sidebar'><div><p>{PARAGRAPH}</p></div></div>", PARAGRAPH),
+    (f"<form id=f><p>{PARAGRAPH}</p><div class=search>Find</div></form>", PARAGRAPH),
+    (f"<form><div class=widget><article><h1>Title</h1><div class=share>Tell all</div><p>{PARAGRAPH}</p></article></div><nav>Home</nav></form>", f"Title\n{PARAGRAPH}"),
+    (f"<p>{PARAGRAPH}</p><div class=header><article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article></div>", f"{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<div class=sidebar><main><h1>Title</h1><div class=widget><article>{PARAGRAPH}</article></div></main></div>", f"Title\n{PARAGRAPH}"),
+    (f"<article>{PARAGRAPH}<div class=comments><article>{PARAGRAPH * 3}</article></div></article>", PARAGRAPH),
+    (f"<article><h1>Title</h1></article><div class=comments><article>{PARAGRAPH}</article></div>", "Title"),
+    (f"<p>{PARAGRAPH}</p><aside><article>{PARAGRAPH * 3}</article></aside><div class=cookie-notice>{PARAGRAPH * 3}</div>", PARAGRAPH),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
