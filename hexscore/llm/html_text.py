@@ -41,7 +41,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content isn't text of the page.
-HIDDEN = "script|style|noscript|template|textarea|title|select|button|iframe|object|svg|canvas|audio|video"
+HIDDEN = frozenset("script style noscript template textarea title select button iframe object svg canvas audio video".split())
+#: Those that hold all that follows if they are never closed, and that a slash in the tag doesn't close.
+RAW = frozenset("script style textarea title iframe".split())
 #: Elements that hold no main text as a rule, and names in class, id or role that say the same of an element.
 ASIDE = frozenset("aside dialog footer form menu nav".split())
 ASIDE_NAMES = frozenset(
@@ -57,9 +59,10 @@ WRAPPERS = frozenset("banner form header masthead modal page-header popup search
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*+(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)(?:((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
+_CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for name in HIDDEN}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -83,6 +86,7 @@ def blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     asides, part, direct = (), 0, False
     parts, linked, links, at = 0, 0, 0, 0
+    unclosed: set[str] = set()
 
     def close() -> None:
         nonlocal linked
@@ -91,28 +95,37 @@ def blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             pieces.append(html[at : token.start()])
             linked += links and token.start() - at
         at = token.end()
-        name = (token[3] or "").lower()
+        ends, name, attributes = token[1], (token[2] or "").lower(), token[3] or ""
+        if name in HIDDEN:
+            if not ends and (name in RAW or not (attributes.endswith("/") or name in unclosed)):
+                if closing := _CLOSING[name].search(html, at):
+                    at = closing.end()
+                elif name in RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(name)
+            continue
         if name == "br":
             pieces.append(" ")
         elif name == "a":
-            links = int(not token[2])
-        if name not in BLOCKS and not (name and _NAMES.search(token[4])) and not (token[2] and any(name == o[0] for o in open_[-8:])):
+            links = int(not ends)
+        if name not in BLOCKS and not _NAMES.search(attributes) and not (ends and any(name == o[0] for o in open_[-8:])):
             continue
         if name in BLOCKS:
             close()
-        if token[2]:
+        if ends:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
                 if open_[depth][1] != asides:
                     close()
                 _, asides, part, direct = open_[depth]
                 del open_[depth:]
-        elif name not in VOID and not (token[4] or "").endswith("/"):
+        elif name not in VOID and not attributes.endswith("/"):
             if name == "p":  # a paragraph ends where the next one starts
                 while open_ and open_[-1][0] == "p":
                     _, asides, part, direct = open_.pop()
@@ -123,7 +136,7 @@ def blocks(html: str) -> list[Block]:
                 if not direct:
                     parts += 1
                     part, direct = parts, True
-            elif name not in ("html", "body") and (mark := aside_mark(name, token[4], part)):
+            elif name not in ("html", "body") and (mark := aside_mark(name, attributes, part)):
                 close()
                 asides, direct = (*asides, mark), False
     pieces.append(html[at:])

@@ -47,6 +47,10 @@ def test_texts_without_language(spark, odd_docs, no_docs):
     (f"<article>{PARAGRAPH}<div class=comments><article>{PARAGRAPH * 3}</article></div></article>", PARAGRAPH),
     (f"<article><h1>Title</h1></article><div class=comments><article>{PARAGRAPH}</article></div>", "Title"),
     (f"<p>{PARAGRAPH}</p><aside><article>{PARAGRAPH * 3}</article></aside><div class=cookie-notice>{PARAGRAPH * 3}</div>", PARAGRAPH),
+    (f"<svg-icon name=x></svg-icon><video-js></video-js><article>{PARAGRAPH}</article><svg><text>no</text></svg>", PARAGRAPH),
+    (f"<button-group><article>{PARAGRAPH}</article></button-group>", PARAGRAPH),
+    (f"<svg viewBox='0 0 1 1' /><article><p>{PARAGRAPH}</p><svg\n><title>no</title></svg >Last</article>", f"{PARAGRAPH}\nLast"),
+    (f"<article><video src=x><p>{PARAGRAPH}</p><script src='x'/>no</script><button title='a>b'>no</button></article>", PARAGRAPH),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
