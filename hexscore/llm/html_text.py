@@ -1,9 +1,9 @@
 """The main text of web pages, by rules on blocks of text in two passes.
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by where it
-stands, its length, its share of linked characters and its share of frequent function words. Short
-blocks that say too little stay open; the second pass gives them the label of the nearest decided
-block in the same part of the page.
+stands, its length, its share of linked characters and its share of frequent function words. Inside an
+article, links count against a block only in a list of links. Short blocks that say too little stay
+open; the second pass gives them the label of the nearest decided block in the same part of the page.
 
 Menus, comments, forms and the like are asides and don't count. Layouts use some of the same names for
 what holds the whole page, so an aside that the page's most running text stands in is none.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +24,10 @@ from hexscore.llm.arrays import beside_row
 
 #: Words of a block that is long enough to be judged by itself.
 LONG_WORDS = 10
-#: Share of characters inside links from which a block is a list of links.
+#: Share of characters inside links from which a block is a link rather than text.
 LINKED = 0.5
+#: So many links in a row, each in an element of the same kind, are a list of links even inside an article.
+LINK_LIST = 3
 #: Share of function words from which a long block is running text.
 FUNCTION_WORDS_SHARE = 0.1
 
@@ -40,6 +43,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content isn't text of the page.
 HIDDEN = frozenset("script style noscript template textarea title select button iframe object svg canvas audio video".split())
 #: Those that hold all that follows if they are never closed, and that a slash in the tag doesn't close.
@@ -77,6 +81,12 @@ class Block:
     """The article or main element that the block stands in, counted from 1; 0 outside."""
     direct: bool
     """Whether that element stands inside all the asides."""
+    element: str
+    """The innermost block element around the text."""
+
+    @property
+    def is_link(self) -> bool:
+        return self.linked > LINKED * len(self.text)
 
 
 def blocks(html: str) -> list[Block]:
@@ -91,7 +101,8 @@ def blocks(html: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(pieces)).split()):
-            out.append(Block(text, linked, asides, part, direct))
+            element = next((o[0] for o in reversed(open_) if o[0] in BLOCKS), "")
+            out.append(Block(text, linked, asides, part, direct, element))
         pieces.clear()
         linked = 0
 
@@ -173,7 +184,13 @@ def main_text(html: str | None) -> str:
     """The blocks of the article, joined by line breaks; empty if there is none."""
     found = without_asides(blocks(html or ""))
     inside = any(b.part for b in found)
-    labels = [False if inside and not b.part else by_itself(b) for b in found]
+    labels, titled = [], {0}
+    for b, listed in zip(found, in_link_lists(found)):
+        if b.part not in titled and b.element in HEADINGS:  # an article's first heading is its title
+            titled.add(b.part)
+            labels.append(True)
+        else:
+            labels.append(False if listed or (inside and not b.part) else by_itself(b, links=bool(b.part)))
     final = list(labels)
     for i, label in enumerate(labels):
         if label is None:
@@ -182,9 +199,21 @@ def main_text(html: str | None) -> str:
     return "\n".join(b.text for b, good in zip(found, final) if good)
 
 
-def by_itself(block: Block) -> bool | None:
-    """Whether a block is main text by its own length, links and words, or None if it says too little."""
-    if block.linked > LINKED * len(block.text):
+def in_link_lists(found: list[Block]) -> list[bool]:
+    """For each block, whether it is one of several links that follow each other."""
+    out: list[bool] = []
+    for (is_link, _, _), run in groupby(found, lambda b: (b.is_link, b.part, b.element)):
+        n = len(list(run))
+        out += [is_link and n >= LINK_LIST] * n
+    return out
+
+
+def by_itself(block: Block, links: bool = False) -> bool | None:
+    """Whether a block is main text by its own length, links and words, or None if it says too little.
+
+    ``links``: a link may be main text too.
+    """
+    if block.is_link and not links:
         return False
     words = _LETTERS.findall(block.text.lower())
     if len(words) < LONG_WORDS:

@@ -51,6 +51,8 @@ def test_texts_without_language(spark, odd_docs, no_docs):
     (f"<button-group><article>{PARAGRAPH}</article></button-group>", PARAGRAPH),
     (f"<svg viewBox='0 0 1 1' /><article><p>{PARAGRAPH}</p><svg\n><title>no</title></svg >Last</article>", f"{PARAGRAPH}\nLast"),
     (f"<article><video src=x><p>{PARAGRAPH}</p><script src='x'/>no</script><button title='a>b'>no</button></article>", PARAGRAPH),
+    (f"<article><h1><a href=1>Title</a></h1><p><a href=2>Author</a></p><p>{PARAGRAPH}</p><ul><li><a href=3>The source</a> of it</ul></article>", f"Title\nAuthor\n{PARAGRAPH}\nThe source of it"),
+    (f"<article><h2><a href=1>Title</a></h2><ul><li><a href=2>One</a><li><a href=3>Two</a><li><a href=4>Three</a></ul><p><a href=5>{PARAGRAPH}</a></p></article>", f"Title\n{PARAGRAPH}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
