@@ -7,13 +7,15 @@ their offsets from it. Postings of other terms are never made, so frequent words
 
 Terms go into the plan and phrases to every task in blocks of at most ``BLOCK_PHRASES``; a larger
 test set takes more passes over the documents.
+
+A search for terms near each other keeps the positions of all its terms and goes through them together.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexscore.session import ensure_checkpoint_dir
@@ -127,22 +129,19 @@ def contamination(docs: DataFrame, items: DataFrame, **columns) -> DataFrame:
 def near_hits(docs: DataFrame, terms: list[str], within: int, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Places where all the terms stand within ``within`` words of each other, in any order.
 
-    Returns ``doc_id``, ``start`` and ``stop``: from each posting of the rarest term, the stretch over the
-    nearest posting of every other term, if it is short enough. A term that is nowhere gives no rows.
+    Returns ``doc_id``, ``start`` and ``stop`` of every stretch of at most ``within`` words that holds all
+    the terms and has no shorter such stretch inside. Stretches may overlap. A term that is nowhere gives no
+    rows, nor does an empty list. Rows that repeat a document id are searched one by one.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_column).alias("doc_id"), split_words(F.col(text_column)).alias("words"))
-    names = docs.sparkSession.createDataFrame([(t,) for t in set(terms)], "term string").select(F.translate("term", _CAPITALS, _SMALL).alias("term")).distinct()
-    counts = document_counts(rows, names).orderBy("n", "term").collect()
-    if not counts or len(counts) < names.count():
-        return rows.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("stop")).limit(0)
-    rarest = names.where(F.col("term") == counts[0].term)
-    found = postings(rows, rarest, within - 1).where("term IS NOT NULL")
-    own = F.least(F.col("at"), F.lit(within - 1))
-    for k, other in enumerate(counts[1:]):
-        places = F.expr(f"filter(transform(around, (w, i) -> IF(w = '{other.term}', i, NULL)), i -> i IS NOT NULL)")
-        nearest = F.array_min(F.transform(places, lambda i: F.struct(F.abs(i - own).alias("far"), i.alias("i"))))["i"]
-        found = found.withColumn(f"near_{k}", nearest).where(F.col(f"near_{k}").isNotNull())
-    ends = F.array(own, *(F.col(f"near_{k}") for k in range(len(counts) - 1)))
-    spans = found.select("doc_id", (F.array_min(ends) - own + F.col("at")).alias("start"), (F.array_max(ends) - own + F.col("at") + 1).alias("stop"))
-    return spans.where(F.col("stop") - F.col("start") <= within)
+    small = str.maketrans(_CAPITALS, _SMALL)
+    wanted = sorted({t.translate(small) for t in terms})
+    rows = docs.select(F.col(id_column).alias("doc_id"), split_words(F.col(text_column)).alias("words"), F.monotonically_increasing_id().alias("row"))
+    for term in wanted:
+        rows = rows.where(F.array_contains("words", term))
+    places = rows.select("doc_id", "row", F.posexplode("words").alias("at", "term")).where(F.col("term").isin(wanted) & (F.col("term") != ""))
+    so_far = Window.partitionBy("row").orderBy("at")
+    latest = F.array(*(F.last(F.when(F.col("term") == term, F.col("at")), ignorenulls=True).over(so_far) for term in wanted))
+    # The shortest stretch that stops at a position starts at the term that was last seen longest ago.
+    start = F.when(~F.exists(latest, F.isnull), F.array_min(latest))
+    spans = places.select("doc_id", "row", "at", start.alias("start")).withColumn("before", F.lag("start").over(so_far))
+    return spans.where(F.col("start").isNotNull() & ~F.col("start").eqNullSafe(F.col("before")) & (F.col("at") - F.col("start") < within)).select("doc_id", "start", (F.col("at") + 1).alias("stop"))

@@ -1,5 +1,6 @@
 """Phrase search in documents and vector search against brute force."""
 
+import random
 import re
 
 import numpy as np
@@ -43,7 +44,19 @@ def test_contamination_without_rows(spark, odd_docs, no_docs):
 def test_terms_near_each_other(spark):
     docs = spark.createDataFrame([(1, "red x x Blue"), (2, "blue, red"), (3, "red x x x blue"), (4, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_hits(docs, ["Red", "blue"], 4).collect())) == [(1, 0, 4), (2, 0, 2)]
-    assert near_hits(docs, ["red", "green"], 4).count() == 0
+    assert near_hits(docs, ["red", "green"], 4).count() == near_hits(docs, [], 4).count() == near_hits(docs, [""], 4).count() == 0
+
+
+def test_every_stretch_with_three_terms(spark):
+    rng = random.Random(4)
+    texts = ["b x a x x b c", *(" ".join(rng.choices("abcxyz", k=rng.randint(0, 40))) for _ in range(60))]  # made up for the test
+    want = []
+    for i, text in enumerate(texts):
+        w = text.split()
+        holds = {(low, high) for high in range(len(w) + 1) for low in range(max(0, high - 5), high) if {"a", "b", "c"} <= set(w[low:high])}
+        want += [(i % 50, low, high) for low, high in holds if not {(low + 1, high), (low, high - 1)} & holds]
+    docs = spark.createDataFrame([(i % 50, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert (0, 2, 7) in want and sorted(map(tuple, near_hits(docs, ["a", "b", "c"], 5).collect())) == sorted(want)
 
 
 def test_most_similar(spark):
