@@ -1,8 +1,8 @@
 """Predict a text's language from averaged embeddings of hashed subwords and a linear softmax.
 
 Subwords are byte sequences of ``SUBWORDS`` lengths, hashed into ``BUCKETS`` embeddings. The model is
-trained in numpy by stochastic gradient descent on a bounded sample of labelled documents. Held-out
-rows of the sample then set the temperature of the softmax, so that a score is the share of such
+trained in numpy by stochastic gradient descent on a fixed number of distinct texts of each language, so
+that rare languages are learned too and repeated texts count once. Held-out rows of the sample then set the temperature of the softmax, so that a score is the share of such
 predictions that are right, and the score below which a prediction is rejected.
 """
 
@@ -23,8 +23,8 @@ from hexscore.llm.tokenizer import slices
 BUCKETS = 1 << 13
 SUBWORDS = (2, 4)
 DIMENSIONS = 16
-#: Labelled documents to train on, on average; the rest of the labels isn't read.
-SAMPLE = 2_000
+#: Distinct texts of each language to train on.
+SAMPLE = 500
 PASSES = 20
 #: A score rejects a text only if it is below what this share of held-out right predictions reach.
 KEPT_SHARE = 0.999
@@ -75,48 +75,76 @@ def share_blocks(texts: pa.Array):
             yield subword_shares(part, some - some[0])
 
 
+def last_hashes(rows: DataFrame, sample: int) -> dict[str, int]:
+    """For each language, the hash up to which it has ``sample`` distinct texts, or all if it has fewer."""
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    # Twice as many as needed by the estimate, and all where that is most of them.
+    parts = {lang: (1 << 63) - 1 if n <= 4 * sample else int((2 * sample / n) * 2.0**64) - (1 << 63) for lang, n in counts.items()}
+    hashes: dict[str, list[int]] = {}
+    for row in up_to(rows, parts).select("lang", "hash").distinct().collect():
+        hashes.setdefault(row.lang, []).append(row.hash)
+    return {lang: sorted(own)[:sample][-1] for lang, own in hashes.items()}
+
+
+def up_to(rows: DataFrame, last: dict[str, int]) -> DataFrame:
+    """The rows whose hash is at most that of their language."""
+    limits = rows.sparkSession.createDataFrame(list(last.items()), "lang string, last long")
+    return rows.join(F.broadcast(limits), "lang").where("hash <= last")
+
+
 def train(labelled: DataFrame, *, text_column: str = "text", language_column: str = "lang", sample: int = SAMPLE) -> LanguageModel:
-    """Learn from about ``sample`` rows that have a text and a language, chosen by a hash of the text."""
+    """Learn from ``sample`` distinct texts of each language, chosen by a hash of the text; from all if it has fewer."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    one_in = max(1, labelled.where(F.col(language_column).isNotNull()).count() // sample)
+    rows = rows.withColumn("hash", F.xxhash64("text"))
 
     def features(batches):
+        seen = set()
         for batch in batches:
-            at = 0
+            keys = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()))
+            new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+            batch, at = batch.take(pa.array(new, pa.int64())), 0
             for block in share_blocks(batch.column(0)):
                 used = [np.flatnonzero(row) for row in block]
                 yield pa.record_batch({
                     "lang": batch.column(1).slice(at, len(block)),
+                    "hash": batch.column(2).slice(at, len(block)),
                     "buckets": pa.array([u.astype("<u2").tobytes() for u in used], pa.binary()),
                     "shares": pa.array([row[u].astype("<f2").tobytes() for row, u in zip(block * 1024, used)], pa.binary()),
                 })
                 at += len(block)
 
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    got = sorted((tuple(r) for r in chosen.mapInArrow(features, "lang string, buckets binary, shares binary").collect()), key=lambda r: (r[1], r[2], r[0]))
-    shares = np.zeros((len(got), BUCKETS), np.float32)
-    for row, (_, buckets, values) in zip(shares, got):
-        row[np.frombuffer(buckets, "<u2")] = np.frombuffer(values, "<f2").astype(np.float32) / 1024
+    chosen = up_to(rows, last_hashes(rows, sample)).select("text", "lang", "hash")
+    found = chosen.mapInArrow(features, "lang string, hash long, buckets binary, shares binary")
+    got = sorted(tuple(r) for r in found.groupBy("lang", "hash").agg(F.min(F.struct("buckets", "shares")).alias("x")).select("lang", "hash", "x.*").collect())
     languages = sorted({r[0] for r in got})
-    return fit(shares, np.array([languages.index(r[0]) for r in got], int), languages)
+    return fit([r[2:] for r in got], np.array([languages.index(r[0]) for r in got], int), languages)
+
+
+def dense(texts: list[tuple[bytes, bytes]]) -> np.ndarray:
+    """The shares of all buckets, from those that a text has."""
+    out = np.zeros((len(texts), BUCKETS), np.float32)
+    for row, (buckets, values) in zip(out, texts):
+        row[np.frombuffer(buckets, "<u2")] = np.frombuffer(values, "<f2").astype(np.float32) / 1024
+    return out
 
 
-def fit(shares: np.ndarray, wanted: np.ndarray, languages: list[str], seed: int = 7) -> LanguageModel:
-    """Train on four fifths of the rows and calibrate on the rest. Without rows, no language is known."""
+def fit(texts: list[tuple[bytes, bytes]], wanted: np.ndarray, languages: list[str], seed: int = 7) -> LanguageModel:
+    """Train on four fifths of each language's texts and calibrate on the rest. Without texts, no language is known."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(wanted))
-    held, own = order[: len(order) // 5], order[len(order) // 5 :]
+    orders = [rng.permutation(np.flatnonzero(wanted == k)) for k in range(len(languages))]
+    held = np.concatenate([np.zeros(0, int), *(o[: len(o) // 5] for o in orders)])
+    own = np.concatenate([np.zeros(0, int), *(o[len(o) // 5 :] for o in orders)])
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
-    target = np.eye(len(languages), dtype=np.float32)[wanted] if len(wanted) else np.zeros((0, 0), np.float32)
+    target = np.eye(len(languages), dtype=np.float32)
     for step in range(PASSES):
         rng.shuffle(own)
         for low in range(0, len(own), 32):
             rows = own[low : low + 32]
-            x, rate = shares[rows], 1 - step / PASSES
+            x, rate = dense([texts[i] for i in rows]), 1 - step / PASSES
             mean = x @ embeddings
-            wrong = (softmax(mean @ weights + bias) - target[rows]) / len(rows)
+            wrong = (softmax(mean @ weights + bias) - target[wanted[rows]]) / len(rows)
             back = wrong @ weights.T
             weights -= rate * 2.0 * (mean.T @ wrong)
             bias -= rate * 0.1 * wrong.sum(0)
@@ -124,7 +152,8 @@ def fit(shares: np.ndarray, wanted: np.ndarray, languages: list[str], seed: int
     table = embeddings @ weights
     if not len(held):
         return LanguageModel(languages, table, bias, 1.0, 0.0)
-    logits, right = shares[held] @ table + bias, wanted[held]
+    blocks = (held[low : low + 256] for low in range(0, len(held), 256))
+    logits, right = np.concatenate([dense([texts[i] for i in rows]) @ table for rows in blocks]) + bias, wanted[held]
     likely = lambda t: np.log(softmax(logits / t)[np.arange(len(held)), right] + 1e-9).mean()
     temperature = max(np.geomspace(0.25, 8, 41), key=likely)
     scores = softmax(logits / temperature)

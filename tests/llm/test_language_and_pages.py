@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hexscore.llm import queries
 from hexscore.llm.html_text import extract_text, main_text
-from hexscore.llm.language_id import train, with_language
+from hexscore.llm.language_id import last_hashes, train, up_to, with_language
 
 PARAGRAPH = "This is a long paragraph of the article and it has more than ten words in it."
 
@@ -30,6 +30,16 @@ def test_texts_without_language(spark, odd_docs, no_docs):
     assert with_language(docs, unlearned).where("rejected AND lang_pred = 'und'").count() == 5
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(f"the cat and the dog {i}", "en") for i in range(30_000)] + [("the same text", "en")] * 30_000 + [(f"der hund und die katze {i}", "de") for i in range(8)]
+    labelled = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    chosen = up_to(hashed, last_hashes(hashed, 300)).distinct()
+    assert {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()} == {"en": 300, "de": 8}
+    docs = spark.createDataFrame([("the dog",), ("und die katze",)], "text string")
+    assert {r.text: r.lang_pred for r in with_language(docs, train(labelled, sample=300)).collect()} == {"the dog": "en", "und die katze": "de"}
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""),
     ("", ""),
