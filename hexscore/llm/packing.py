@@ -2,8 +2,8 @@
 
 Documents are dealt at random into groups that one task packs. Within a group the longest pieces
 come first. A piece goes to the open sequence that it fills best; if none has room, a sequence is
-opened at the permitted length that costs least per token it can expect to hold. At the end each
-sequence shrinks to the shortest permitted length that holds its contents.
+opened at the permitted length that costs least per token, when filled from the pieces still to
+place. At the end each sequence shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -32,8 +32,18 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES, sequen
     opened: list[int] = []
     room: list[int] = []  # the distinct free spaces of open sequences, in order
     by_room: dict[int, list[int]] = {}
-    left = int(lengths.sum())
-    for piece, length in zip(order.tolist(), lengths[order].tolist()):
+    sizes = lengths[order].tolist()
+    fitting = np.searchsorted(-lengths[order], -np.arange(capacities[-1] + 1)).tolist()  # for each room, the first piece that fits
+
+    def cost(capacity: int, i: int) -> float:
+        """Cost per token of a sequence that starts with piece ``i`` and takes the longest that fits of those behind."""
+        free = capacity - sizes[i]
+        while (i := max(i + 1, fitting[free])) < len(sizes):
+            free -= sizes[i]
+        filled = capacity - free
+        return (capacities[bisect_left(capacities, filled)] + sequence_cost) / filled
+
+    for i, (piece, length) in enumerate(zip(order.tolist(), sizes)):
         at = bisect_left(room, length)
         if at < len(room):
             free = room[at]
@@ -41,12 +51,11 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES, sequen
             if not by_room[free]:
                 del by_room[free], room[at]
         else:
-            chosen, free = len(used), min((c for c in capacities if c >= length), key=lambda c: (c + sequence_cost) / min(c, left))
+            chosen, free = len(used), min((c for c in capacities if c >= length), key=lambda c: cost(c, i))
             used.append(0)
             opened.append(free)
         sequence[piece], start[piece] = chosen, used[chosen]
         used[chosen] += length
-        left -= length
         if free := free - length:
             if free not in by_room:
                 insort(room, free)

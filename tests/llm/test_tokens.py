@@ -76,6 +76,11 @@ def test_best_fit_opens_and_shrinks_sequences():
     assert best_fit(np.array([100]), (512, 1024), 32)[2].tolist() == [512]
 
 
+def test_sequences_open_at_the_length_they_can_fill():
+    sequence, _, sizes = best_fit(np.array([2000] + [1100] * 9))
+    assert sizes[sequence[0]] == 2048 and sorted(sizes) == [2048, 4096, 4096, 4096]
+
+
 def test_pack_places_every_token(spark):
     rng = random.Random(2)
     lengths = [(i, rng.choice([0, 1, 40, 511, 900, 4096, 4097, 20_000])) for i in range(400)] + [(None, 5), (1000, None), (1, 7), (1, 7)]
