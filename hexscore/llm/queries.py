@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexscore.llm import decontamination, html_text, language_id, near_dedup, packing, substring_dedup, suffix_dedup, token_counts, token_files, tokenizer, top_k
+from hexscore.llm import decontamination, html_text, language_id, license_notices, near_dedup, packing, substring_dedup, suffix_dedup, token_counts, token_files, tokenizer, top_k
 from hexscore.session import scratch_dir
 from hexscore.sources.tables import read_table
 
@@ -87,3 +87,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer.with_token_counts(docs).select("row.doc_id", "n_tokens").write.parquet(store)
     return packing.pack(spark.read.parquet(store))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names or quotes, and where phrases name one by themselves."""
+    phrases = [n.text for n in license_notices.PHRASES]
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(F.transform(column, lambda n: n["label"]))), ",")
+    found = license_notices.find_notices(read_table(spark, data_dir, "documents")).withColumn("named", F.filter("notices", lambda n: n["notice"].isin(phrases)))
+    starts, score = F.transform("named", lambda n: n["start"].cast("long")), F.array_max(F.transform("notices", lambda n: n["share"]))
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("named").alias("base_labels"), labels("notices").alias("labels"), F.coalesce(score, F.lit(0.0)).alias("score"))
