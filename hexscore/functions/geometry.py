@@ -26,60 +26,37 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
     }
 
 
-def edge_columns(ring: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> dict[str, Column]:
-    """Edges of a ring as flat columns ``{prefix}{i}_x1 .. _y2``.
+def edge_columns(ring: str, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> dict[str, Column]:
+    """Edges of the ring in a column, as flat columns ``{prefix}{i}_x1 .. _y2``.
 
     Each edge is stored with its lower end first, so two polygons that share
     an edge evaluate the crossing test from identical inputs and a point on
     the shared edge is claimed by exactly one of them.  Missing edges are NULL.
     """
-    n = F.size(ring)
     out: dict[str, Column] = {}
     for i in range(max_vertices):
-        a = F.get(ring, F.lit(i))
-        b = F.get(ring, F.when(F.lit(i + 1) < n, F.lit(i + 1)).otherwise(F.lit(0)))
-        present = F.lit(i) < n
-        swap = a["lat"] > b["lat"]
-        lo = F.when(swap, b).otherwise(a)
-        hi = F.when(swap, a).otherwise(b)
-        out[f"{prefix}{i}_x1"] = F.when(present, lo["lng"])
-        out[f"{prefix}{i}_y1"] = F.when(present, lo["lat"])
-        out[f"{prefix}{i}_x2"] = F.when(present, hi["lng"])
-        out[f"{prefix}{i}_y2"] = F.when(present, hi["lat"])
+        a, b = f"get({ring}, {i})", f"get({ring}, IF({i + 1} < size({ring}), {i + 1}, 0))"
+        for end, first, second in (("1", b, a), ("2", a, b)):
+            for axis, name in (("x", "lng"), ("y", "lat")):
+                out[f"{prefix}{i}_{axis}{end}"] = F.expr(f"IF({i} < size({ring}), IF({a}.lat > {b}.lat, {first}.{name}, {second}.{name}), NULL)")
     return out
 
 
-def _edge(prefix: str, i: int):
-    return (F.col(f"{prefix}{i}_x1"), F.col(f"{prefix}{i}_y1"), F.col(f"{prefix}{i}_x2"), F.col(f"{prefix}{i}_y2"))
+def crossing_inside(px: str, py: str, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> str:
+    """SQL for the even-odd ray test with half-open edges (each point of a tiling lands in one polygon)."""
+    edge = "coalesce(CAST({e}_y1 <= {py} AND {e}_y2 > {py} AND {px} < {e}_x1 + try_divide(({e}_x2 - {e}_x1) * ({py} - {e}_y1), {e}_y2 - {e}_y1) AS INT), 0)"
+    return "(" + " + ".join(["0", *(edge.format(e=f"{prefix}{i}", px=px, py=py) for i in range(max_vertices))]) + ") % 2 = 1"
 
 
-def crossing_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
-    """Even-odd ray test with half-open edges (each point of a tiling lands in one polygon)."""
-    total = F.lit(0)
-    for i in range(max_vertices):
-        x1, y1, x2, y2 = _edge(prefix, i)
-        crosses = (y1 <= py) & (y2 > py) & (px < x1 + F.try_divide((x2 - x1) * (py - y1), y2 - y1))
-        total = total + F.coalesce(crosses.cast("int"), F.lit(0))
-    return (total % 2) == 1
+def on_boundary(px: str, py: str, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> str:
+    """SQL that is true when the point lies exactly on an edge (zero cross product within the edge's box)."""
+    edge = ("coalesce(({e}_x2 - {e}_x1) * ({py} - {e}_y1) - ({e}_y2 - {e}_y1) * ({px} - {e}_x1) = 0D AND {px} >= least({e}_x1, {e}_x2)"
+            " AND {px} <= greatest({e}_x1, {e}_x2) AND {py} >= {e}_y1 AND {py} <= {e}_y2, false)")
+    return "(" + " OR ".join(["false", *(edge.format(e=f"{prefix}{i}", px=px, py=py) for i in range(max_vertices))]) + ")"
 
 
-def on_boundary(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
-    """True when the point lies exactly on an edge (zero cross product within the edge's box)."""
-    hit = F.lit(False)
-    for i in range(max_vertices):
-        x1, y1, x2, y2 = _edge(prefix, i)
-        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-        on = (
-            (cross == 0.0)
-            & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
-            & (py >= y1) & (py <= y2)
-        )
-        hit = hit | F.coalesce(on, F.lit(False))
-    return hit
-
-
-def strictly_inside(px: Column, py: Column, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> Column:
-    return crossing_inside(px, py, prefix, max_vertices) & ~on_boundary(px, py, prefix, max_vertices)
+def strictly_inside(px: str, py: str, prefix: str = "e", max_vertices: int = HEXAGON_VERTICES) -> str:
+    return f"{crossing_inside(px, py, prefix, max_vertices)} AND NOT {on_boundary(px, py, prefix, max_vertices)}"
 
 
 def hex_basis(boundary: Column, center_lat: Column, center_lng: Column) -> dict[str, Column]:

@@ -95,12 +95,29 @@ def with_code_kind(df: DataFrame, code: str, token: str = "token", kind: str = "
     )
 
 
-def _centre(lo: Column, size: Column, units: int, offset: float, cap: float) -> Column:
-    """Centre in degrees of [lo, lo + size) given in integer units."""
-    base = int(offset * units)
-    lo_d = F.round((lo - base) / F.lit(float(units)), 14)
-    hi_d = F.round((lo + size - base) / F.lit(float(units)), 14)
-    return F.least(lo_d + (hi_d - lo_d) / 2, F.lit(cap))
+def _pair_text(lat: str, lng: str) -> str:
+    """SQL for the ten pair digits of a corner given in pair units."""
+    digit = "substring('{}', CAST(floor({} / {}) % 20 + 1 AS INT), 1)"
+    return "concat(" + ", ".join(digit.format(ALPHABET, axis, 20 ** (4 - i)) for i in range(PAIR_DIGITS // 2) for axis in (lat, lng)) + ")"
+
+
+def _centre(lo: str, size: str, units: int, offset: int) -> str:
+    """SQL for the centre in degrees of [lo, lo + size) given in integer units."""
+    base = offset * units
+    low, high = f"round(({lo} - {base}) / {units}D, 14)", f"round(({lo} + {size} - {base}) / {units}D, 14)"
+    return f"least({low} + ({high} - {low}) / 2, {offset}D)"
+
+
+def _finished(staged: DataFrame, result: dict[str, str]) -> DataFrame:
+    """Add the resulting columns, given as SQL, and drop the helper columns.
+
+    The staged columns reference each other many times. Where the optimizer pushes a filter below them or traces a
+    join key through them, putting in their definitions would expand it exponentially. It doesn't look behind a
+    generator, so the results come out of one that makes one row of each.
+    """
+    fields = ", ".join(f"'{name}', {text}" for name, text in result.items())
+    out = staged.drop(*result).select("*", F.expr(f"inline(array(named_struct({fields})))"))
+    return out.drop(*[c for c in out.columns if c.startswith("__olc_")])
 
 
 def with_decoded(
@@ -111,103 +128,72 @@ def with_decoded(
     ref_lng: str,
     lat: str = "lat",
     lng: str = "lng",
+    code: str | None = None,
 ) -> DataFrame:
-    """Add the centre of each code's area.
+    """Add the centre of each code's area; if ``code`` names a column, add the full code of at most ten digits instead.
 
     Full codes are decoded directly; short codes are first completed from the
     code of the reference point and moved by one padded-area size when that
     puts them nearer to it.  Other kinds get NULL.  Work is staged in helper
-    columns so no sub-expression is repeated.
+    columns so no sub-expression is repeated. The expressions are SQL text, since
+    building them from columns takes thousands of calls.
     """
-    p = "__olc_"
-    k = F.col(kind)
-    out = df.withColumns({
-        p + "u": F.upper(F.col(token)),
-        p + "short": k == "short",
-    })
-    out = out.withColumn(p + "pad", F.lit(SEPARATOR_POSITION) - (F.instr(F.col(p + "u"), "+") - 1))
-    # Reference point in pair units (1/8000 degree) from (-90, -180).
-    rl = F.greatest(F.least(F.col(ref_lat), F.lit(90.0)), F.lit(-90.0))
-    rg = F.pmod(F.col(ref_lng) + 180.0, F.lit(360.0)) - 180.0
-    out = out.withColumns({
-        p + "rlat": F.floor(F.round((rl + 90.0) * LAT_GRID_UNITS, 6) / (LAT_GRID_UNITS // PAIR_UNITS)),
-        p + "rlng": F.floor(F.round((rg + 180.0) * LNG_GRID_UNITS, 6) / (LNG_GRID_UNITS // PAIR_UNITS)),
+    lat_step, lng_step = LAT_GRID_UNITS // PAIR_UNITS, LNG_GRID_UNITS // PAIR_UNITS
+    stage = lambda rows, columns: rows.withColumns({f"__olc_{name}": F.expr(text) for name, text in columns.items()})
+    out = stage(df, {"u": f"upper(`{token}`)", "short": f"`{kind}` = 'short'", "ref_lat": f"`{ref_lat}`", "ref_lng": f"`{ref_lng}`"})
+    out = stage(out, {
+        "pad": f"{SEPARATOR_POSITION} - (instr(__olc_u, '+') - 1)",
+        # Reference point in pair units (1/8000 degree) from (-90, -180).
+        "rlat": f"floor(round((greatest(least(__olc_ref_lat, 90D), -90D) + 90D) * {LAT_GRID_UNITS}, 6) / {lat_step})",
+        "rlng": f"floor(round((pmod(__olc_ref_lng + 180D, 360D) - 180D + 180D) * {LNG_GRID_UNITS}, 6) / {lng_step})",
     })
-    chars = []
-    for i in range(PAIR_DIGITS // 2):
-        place = 20 ** (4 - i)
-        for axis in ("rlat", "rlng"):
-            pos = (F.floor(F.col(p + axis) / place) % 20 + 1).cast("int")
-            chars.append(F.substring(F.lit(ALPHABET), pos, 1))
-    out = out.withColumn(p + "ref", F.concat(*chars))
-    out = out.withColumn(
-        p + "code",
-        F.when(F.col(p + "short"), F.concat(F.substring(F.col(p + "ref"), F.lit(1), F.col(p + "pad")), F.col(p + "u")))
-        .otherwise(F.col(p + "u")),
-    )
-    out = out.withColumn(p + "s", F.substring(F.regexp_replace(F.col(p + "code"), r"[+0]", ""), 1, MAX_DIGITS))
-    s = F.col(p + "s")
-    out = out.withColumns({p + "n": F.length(s), **{f"{p}d{i}": _digit(s, i) for i in range(MAX_DIGITS)}})
-    n = F.col(p + "n")
-    pairs = F.least(n, F.lit(PAIR_DIGITS))
-    lat_u = F.lit(0).cast("bigint")
-    lng_u = F.lit(0).cast("bigint")
-    for i in range(PAIR_DIGITS // 2):
-        place = 20 ** (4 - i)
-        use = F.lit(2 * i) < pairs
-        lat_u = lat_u + F.when(use, F.col(f"{p}d{2 * i}") * place).otherwise(0)
-        lng_u = lng_u + F.when(use, F.col(f"{p}d{2 * i + 1}") * place).otherwise(0)
-    glat = F.lit(0).cast("bigint")
-    glng = F.lit(0).cast("bigint")
-    for j in range(MAX_DIGITS - PAIR_DIGITS):
-        d = F.col(f"{p}d{PAIR_DIGITS + j}")
-        use = F.lit(PAIR_DIGITS + j) < n
-        glat = glat + F.when(use, F.floor(d / 4) * (5 ** (4 - j))).otherwise(0)
-        glng = glng + F.when(use, (d % 4) * (4 ** (4 - j))).otherwise(0)
-    grid = n - PAIR_DIGITS
+    out = stage(out, {"ref": _pair_text("__olc_rlat", "__olc_rlng")})
+    out = stage(out, {"code": "IF(__olc_short, concat(substring(__olc_ref, 1, __olc_pad), __olc_u), __olc_u)"})
+    out = stage(out, {"s": f"substring(regexp_replace(__olc_code, '[+0]', ''), 1, {MAX_DIGITS})"})
+    out = stage(out, {"n": "length(__olc_s)", **{f"d{i}": f"instr('{ALPHABET}', substring(__olc_s, {i + 1}, 1)) - 1" for i in range(MAX_DIGITS)}})
+    pairs = f"least(__olc_n, {PAIR_DIGITS})"
+    pair_sum = lambda axis: " + ".join(f"IF({2 * i} < {pairs}, __olc_d{2 * i + axis} * {20 ** (4 - i)}, 0)" for i in range(PAIR_DIGITS // 2))
+    grid_sum = lambda digit, rows: " + ".join(
+        f"IF({PAIR_DIGITS + j} < __olc_n, {digit.format(f'__olc_d{PAIR_DIGITS + j}')} * {rows ** (4 - j)}, 0)" for j in range(MAX_DIGITS - PAIR_DIGITS))
     # Size of the last pair digit's cell, in pair units.
-    pair_size = F.pow(F.lit(20), F.lit(5) - pairs / 2).cast("bigint")
-    out = out.withColumns({
-        p + "lat_lo": lat_u * (LAT_GRID_UNITS // PAIR_UNITS) + glat,
-        p + "lng_lo": lng_u * (LNG_GRID_UNITS // PAIR_UNITS) + glng,
-        p + "lat_size": F.when(grid > 0, F.pow(F.lit(5), F.lit(5) - grid).cast("bigint"))
-        .otherwise(pair_size * (LAT_GRID_UNITS // PAIR_UNITS)),
-        p + "lng_size": F.when(grid > 0, F.pow(F.lit(4), F.lit(5) - grid).cast("bigint"))
-        .otherwise(pair_size * (LNG_GRID_UNITS // PAIR_UNITS)),
-        p + "res": F.pow(F.lit(20.0), F.lit(2.0) - F.col(p + "pad") / 2),
+    pair_size = f"CAST(pow(20, 5 - {pairs} / 2) AS BIGINT)"
+    grid = f"__olc_n - {PAIR_DIGITS}"
+    out = stage(out, {
+        "lat_lo": f"CAST({pair_sum(0)} AS BIGINT) * {lat_step} + {grid_sum('floor({} / 4)', 5)}",
+        "lng_lo": f"CAST({pair_sum(1)} AS BIGINT) * {lng_step} + {grid_sum('({} % 4)', 4)}",
+        "lat_size": f"IF({grid} > 0, CAST(pow(5, 5 - ({grid})) AS BIGINT), {pair_size} * {lat_step})",
+        "lng_size": f"IF({grid} > 0, CAST(pow(4, 5 - ({grid})) AS BIGINT), {pair_size} * {lng_step})",
+        "res": "pow(20D, 2D - __olc_pad / 2)",
     })
-    out = out.withColumns({
-        p + "lat_c": _centre(F.col(p + "lat_lo"), F.col(p + "lat_size"), LAT_GRID_UNITS, 90.0, 90.0),
-        p + "lng_c": _centre(F.col(p + "lng_lo"), F.col(p + "lng_size"), LNG_GRID_UNITS, 180.0, 180.0),
+    out = stage(out, {
+        "lat_c": _centre("__olc_lat_lo", "__olc_lat_size", LAT_GRID_UNITS, 90),
+        "lng_c": _centre("__olc_lng_lo", "__olc_lng_size", LNG_GRID_UNITS, 180),
     })
-    res = F.col(p + "res")
-    half = res / 2
-    lat_c, lng_c = F.col(p + "lat_c"), F.col(p + "lng_c")
-    lat_shift = (
-        F.when((F.col(ref_lat) + half < lat_c) & (lat_c - res >= -90.0), F.lit(-1))
-        .when((F.col(ref_lat) - half > lat_c) & (lat_c + res <= 90.0), F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    lng_shift = (
-        F.when(F.col(ref_lng) + half < lng_c, F.lit(-1))
-        .when(F.col(ref_lng) - half > lng_c, F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    out = out.withColumns({
-        p + "lat_r": F.col(p + "lat_lo") + lat_shift * (res * LAT_GRID_UNITS).cast("bigint"),
-        p + "lng_r": F.pmod(
-            F.col(p + "lng_lo") + lng_shift * (res * LNG_GRID_UNITS).cast("bigint"),
-            F.lit(360 * LNG_GRID_UNITS),
-        ),
+    lat_shift = """CASE WHEN __olc_ref_lat + __olc_res / 2 < __olc_lat_c AND __olc_lat_c - __olc_res >= -90D THEN -1
+        WHEN __olc_ref_lat - __olc_res / 2 > __olc_lat_c AND __olc_lat_c + __olc_res <= 90D THEN 1 ELSE 0 END"""
+    lng_shift = """CASE WHEN __olc_ref_lng + __olc_res / 2 < __olc_lng_c THEN -1
+        WHEN __olc_ref_lng - __olc_res / 2 > __olc_lng_c THEN 1 ELSE 0 END"""
+    out = stage(out, {
+        "lat_r": f"__olc_lat_lo + ({lat_shift}) * CAST(__olc_res * {LAT_GRID_UNITS} AS BIGINT)",
+        "lng_r": f"pmod(__olc_lng_lo + ({lng_shift}) * CAST(__olc_res * {LNG_GRID_UNITS} AS BIGINT), {360 * LNG_GRID_UNITS})",
     })
-    ok = k.isin("full", "short")
-    short = F.col(p + "short")
-    lat_col = F.when(short, _centre(F.col(p + "lat_r"), F.col(p + "lat_size"), LAT_GRID_UNITS, 90.0, 90.0)).otherwise(lat_c)
-    lng_col = F.when(short, _centre(F.col(p + "lng_r"), F.col(p + "lng_size"), LNG_GRID_UNITS, 180.0, 180.0)).otherwise(lng_c)
-    # The staged columns reference each other many times; if a filter were
-    # pushed below this point, substituting their definitions would expand
-    # the expression exponentially.  A guard on the (always non-negative)
-    # partition id makes the result opaque to filter pushdown at no cost.
-    barrier = F.spark_partition_id() >= 0
-    out = out.withColumns({lat: F.when(ok & barrier, lat_col), lng: F.when(ok & barrier, lng_col)})
-    return out.drop(*[c for c in out.columns if c.startswith(p)])
+    known = f"`{kind}` IN ('full', 'short')"
+    result = {
+        lat: f"IF(__olc_short, {_centre('__olc_lat_r', '__olc_lat_size', LAT_GRID_UNITS, 90)}, __olc_lat_c)",
+        lng: f"IF(__olc_short, {_centre('__olc_lng_r', '__olc_lng_size', LNG_GRID_UNITS, 180)}, __olc_lng_c)",
+    }
+    if code:
+        out = stage(out, {"text": _pair_text(f"floor(__olc_lat_r / {lat_step})", f"floor(__olc_lng_r / {lng_step})")})
+        moved = f"concat(substring(__olc_text, 1, {SEPARATOR_POSITION}), '+', IF(__olc_n < {PAIR_DIGITS}, '', substring(__olc_text, {SEPARATOR_POSITION + 1})))"
+        result = {code: f"IF(__olc_short, {moved}, substring(__olc_u, 1, {PAIR_DIGITS + 1}))"}
+    return _finished(out, {name: f"IF({known}, {text}, NULL)" for name, text in result.items()})
+
+
+def with_code_centre(df: DataFrame, code: str, lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """Add the centre of the area of a full code of at most ten digits, as ``with_decoded`` writes it."""
+    digits = df.withColumn("__olc_s", F.expr(f"regexp_replace(`{code}`, '[+0]', '')"))
+    corner = lambda axis: " + ".join(
+        f"IF({2 * i} < length(__olc_s), (instr('{ALPHABET}', substring(__olc_s, {2 * i + axis + 1}, 1)) - 1) * {20 ** (4 - i)}, 0)" for i in range(PAIR_DIGITS // 2))
+    size = f"CAST(pow(20, {PAIR_DIGITS // 2} - length(__olc_s) / 2) AS BIGINT)"
+    corners = digits.withColumns({"__olc_y": F.expr(f"CAST({corner(0)} AS BIGINT)"), "__olc_x": F.expr(f"CAST({corner(1)} AS BIGINT)"), "__olc_size": F.expr(size)})
+    return _finished(corners, {lat: _centre("__olc_y", "__olc_size", PAIR_UNITS, 90), lng: _centre("__olc_x", "__olc_size", PAIR_UNITS, 180)})

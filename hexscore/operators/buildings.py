@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +20,12 @@ def confident(buildings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> D
     return buildings.filter(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(float(min_confidence))))
 
 
-def within_box(points: DataFrame, box, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
-    """Literal range filter (pushed into the scan); ``box`` is (min_lat, max_lat, min_lng, max_lng)."""
-    if box is None:
-        return points.limit(0)
-    lo_lat, hi_lat, lo_lng, hi_lng = box
-    return points.filter(
-        (F.col(lat) >= F.lit(float(lo_lat))) & (F.col(lat) <= F.lit(float(hi_lat)))
-        & (F.col(lng) >= F.lit(float(lo_lng))) & (F.col(lng) <= F.lit(float(hi_lng)))
-    )
+def within_boxes(points: DataFrame, boxes, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
+    """Literal range filters (pushed into the scan); a box is (min_lat, max_lat, min_lng, max_lng)."""
+    y, x = F.col(lat), F.col(lng)
+    ranges = [(y >= F.lit(float(lo_lat))) & (y <= F.lit(float(hi_lat))) & (x >= F.lit(float(lo_lng))) & (x <= F.lit(float(hi_lng)))
+              for lo_lat, hi_lat, lo_lng, hi_lng in boxes]
+    return points.filter(reduce(or_, ranges))
 
 
 def building_cells(buildings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -38,24 +38,24 @@ def buildings_in_targets(
     buildings: DataFrame,
     target_zones: DataFrame,
     min_confidence: float = MIN_CONFIDENCE,
-    box=None,
+    boxes=None,
     step: float | None = None,
 ) -> DataFrame:
     """Confident buildings inside a target hexagon, tagged with its cell.
 
-    ``box`` (optional) prunes the scan first; it must contain every target.
+    ``boxes`` (optional) prune the scan first; every target must lie in one.
     """
     b = confident(buildings, min_confidence)
-    if box is not None:
-        b = within_box(b, box)
+    if boxes is not None:
+        b = within_boxes(b, boxes)
     kept = assign_cells(b, target_zones, "latitude", "longitude", how="inner", step=step)
     return kept.select("cell", "latitude", "longitude", "area_in_meters", "confidence")
 
 
-def all_in_targets(buildings: DataFrame, target_zones: DataFrame, box=None, step: float | None = None) -> DataFrame:
+def all_in_targets(buildings: DataFrame, target_zones: DataFrame, boxes=None, step: float | None = None) -> DataFrame:
     """The target cell of every building row in one, whatever its confidence."""
     b = buildings.select("latitude", "longitude")
-    b = b if box is None else within_box(b, box)
+    b = b if boxes is None else within_boxes(b, boxes)
     return assign_cells(b, target_zones, "latitude", "longitude", how="inner", step=step).select("cell")
 
 

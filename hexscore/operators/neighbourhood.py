@@ -48,3 +48,14 @@ def activity_clusters(scores: DataFrame, target_zones: DataFrame, tiers=CLUSTER_
     return with_comp.join(stats, "component").select(
         "cell", F.col("component").alias("cluster"), "size", "cluster_score"
     )
+
+
+def grown(cells: DataFrame, zones: DataFrame, wanted: F.Column) -> DataFrame:
+    """The rows of ``cells`` that are ``given``, and the wanted ones that they reach over shared edges.
+
+    A way leads over given and wanted cells only.
+    """
+    nodes = cells.where(F.col("given") | wanted)
+    edges = adjacent_pairs(zones.join(nodes.select("cell"), "cell", "left_semi")).select(F.col("cell").alias("src"), F.col("other").alias("dst"))
+    parts = nodes.join(smallest_connected(edges).withColumnRenamed("node", "cell"), "cell", "left").withColumn("component", F.coalesce("component", "cell"))
+    return parts.join(parts.where("given").select("component").distinct(), "component", "left_semi").drop("component")

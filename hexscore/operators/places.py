@@ -52,14 +52,20 @@ def plus_code_parse(places: DataFrame) -> DataFrame:
     )
 
 
-def geocode(rows: DataFrame, zones: DataFrame, code: str = "plus_code") -> DataFrame:
-    """Add ``kind, lat, lng``: codes decoded, short ones recovered near the searched cell's centre."""
+def geocode(rows: DataFrame, zones: DataFrame, code: str = "plus_code", full_code: str | None = None) -> DataFrame:
+    """Add ``kind, lat, lng``: codes decoded, short ones recovered near the searched cell's centre.
+
+    If ``full_code`` names a column, it gets the code as written in full instead of the point, and rows without a
+    valid code are left out.
+    """
     centres = zones.select(
         F.col("cell").alias("__ref_cell"), F.col("center_lat").alias("__ref_lat"), F.col("center_lng").alias("__ref_lng")
     )
     with_kind = with_code_kind(rows, code, token="__token", kind="kind")
+    if full_code:
+        with_kind = with_kind.where(F.col("kind").isin("full", "short"))
     with_ref = with_kind.join(broadcast_if_small(centres), F.col("search_cell") == F.col("__ref_cell"), "left")
-    decoded = with_decoded(with_ref, "__token", "kind", "__ref_lat", "__ref_lng", "lat", "lng")
+    decoded = with_decoded(with_ref, "__token", "kind", "__ref_lat", "__ref_lng", "lat", "lng", full_code)
     return decoded.drop("__token", "__ref_cell", "__ref_lat", "__ref_lng")
 
 

@@ -125,18 +125,25 @@ def _shape_problems(tiles: DataFrame, kind: str, expected: F.Column) -> DataFram
 
 
 def light_overlaps(tiles: DataFrame) -> DataFrame:
-    """Light tiles giving a pixel coordinate that a tile with a smaller id also gives."""
-    coords = tiles.select(
-        "tile_id", F.explode("lats").alias("lat"), "lngs"
-    ).select("tile_id", "lat", F.explode("lngs").alias("lng"))
-    first = coords.groupBy("lat", "lng").agg(F.min("tile_id").alias("__first"))
-    dup = coords.join(first, ["lat", "lng"]).filter(F.col("tile_id") > F.col("__first"))
-    return dup.groupBy("tile_id").agg(
-        F.min("__first").alias("__other"), F.count(F.lit(1)).alias("__n")
-    ).select(
-        F.lit("light").alias("kind"), F.lit("overlap").alias("problem"), "tile_id",
-        F.format_string("%d pixel coordinates also in tile %d", F.col("__n"), F.col("__other")).alias("detail"),
-    )
+    """Light tiles giving a pixel coordinate that a tile with a smaller id also gives.
+
+    Two tiles share a pixel if they share a latitude and a longitude, so only their axes are compared, never
+    pixels. Tiles of equal axes are counted as one first. Others meet in squares as large as the largest tile, of which
+    each touches at most four.
+    """
+    places = light_tile_bounds(tiles.select("tile_id", "lats", "lngs").where("size(lats) > 0 AND size(lngs) > 0")).groupBy(
+        "lats", "lngs").agg(F.min("tile_id").alias("first"), *(F.first(f"__{m}_{a}").alias(f"{m}_{a}") for m in ("min", "max") for a in ("lat", "lng")))
+    side = places.agg(F.max(F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lng") - F.col("min_lng")))).first()[0] or 1.0
+    squares = places
+    for axis in ("lat", "lng"):
+        squares = squares.withColumn(f"square_{axis}", F.explode(F.sequence(F.floor(F.col(f"min_{axis}") / side), F.floor(F.col(f"max_{axis}") / side))))
+    a, b = squares.alias("a"), squares.alias("b")
+    shared = a.join(b, F.expr(
+        "a.square_lat = b.square_lat AND a.square_lng = b.square_lng AND b.first < a.first AND arrays_overlap(a.lats, b.lats) AND arrays_overlap(a.lngs, b.lngs)"))
+    earlier = shared.groupBy(F.col("a.first").alias("first")).agg(F.min("b.first").alias("other"))
+    owners = places.join(earlier, "first", "left").select("lats", "lngs", F.coalesce("other", "first").alias("other"))
+    return tiles.join(owners, ["lats", "lngs"]).where("tile_id > other").select(
+        F.lit("light").alias("kind"), F.lit("overlap").alias("problem"), "tile_id", F.format_string("pixel coordinates also in tile %d", "other").alias("detail"))
 
 
 def population_overlaps(tiles: DataFrame, block: int = 128) -> DataFrame:

@@ -54,7 +54,7 @@ def zone_buckets(zones: DataFrame, step: float, vertices: int, cell_out: str = "
         F.floor(b["min_lng"] / step).alias("__bx0"), F.floor(b["max_lng"] / step).alias("__bx1"),
         F.floor(b["min_lat"] / step).alias("__by0"), F.floor(b["max_lat"] / step).alias("__by1"),
     )
-    z = z.withColumns(edge_columns(F.col("__ring"), _E, vertices))
+    z = z.withColumns(edge_columns("__ring", _E, vertices))
     z = z.withColumn("__zbx", F.explode(F.sequence("__bx0", "__bx1")))
     z = z.withColumn("__zby", F.explode(F.sequence("__by0", "__by1")))
     return z.drop("__ring", "__bx0", "__bx1", "__by0", "__by1")
@@ -83,14 +83,13 @@ def assign_cells(
     vertices = largest_ring(zones)
     zb = broadcast_if_small(zone_buckets(zones, step, vertices, cell_out, keep_zone))
     pts = points.withColumns({
-        "__pbx": F.floor(F.col(lng) / step),
-        "__pby": F.floor(F.col(lat) / step),
+        "__pbx": F.floor(F.col(lng) / step), "__pby": F.floor(F.col(lat) / step),
+        "__px": F.col(lng), "__py": F.col(lat),
     })
-    px, py = pts[lng], pts[lat]
-    test = (strictly_inside if strict else crossing_inside)(px, py, _E, vertices)
-    cond = (F.col("__pbx") == F.col("__zbx")) & (F.col("__pby") == F.col("__zby")) & test
+    test = (strictly_inside if strict else crossing_inside)("__px", "__py", _E, vertices)
+    cond = (F.col("__pbx") == F.col("__zbx")) & (F.col("__pby") == F.col("__zby")) & F.expr(test)
     joined = pts.join(zb, cond, how)
-    drop = ["__pbx", "__pby", "__zbx", "__zby"] + [c for c in zb.columns if c.startswith(_E)]
+    drop = ["__pbx", "__pby", "__px", "__py", "__zbx", "__zby"] + [c for c in zb.columns if c.startswith(_E)]
     return joined.drop(*drop)
 
 

@@ -16,6 +16,12 @@ from hexscore.session import broadcast_if_small
 from hexscore.settings import BOUNDS_PAD, DEFAULT_RESOLUTION
 
 
+# Most boxes that a scan is filtered by.
+MOST_BOXES = 32
+
+Box = tuple[float, float, float, float]
+
+
 class TargetFileError(ValueError):
     """A target file is empty or has bad lines; the run must not start."""
 
@@ -129,23 +135,45 @@ def target_bounds(targets: DataFrame, zones: DataFrame, pad: float = BOUNDS_PAD)
     )
 
 
-def pruning_box(tz: DataFrame, pad: float = BOUNDS_PAD):
-    """The box of the target zones ``tz`` as four floats for literal filters, or None without targets.
+def pruning_boxes(tz: DataFrame, pad: float = BOUNDS_PAD, most: int = MOST_BOXES) -> list[Box] | None:
+    """Disjoint boxes (min_lat, max_lat, min_lng, max_lng) that cover the target zones ``tz``; None without targets.
 
-    The pad is widened to the largest cell extent, so every target hexagon
-    lies inside the box whatever the cell size.
+    They are literal filters for scans, so cities far apart get boxes of their own and the land between is
+    skipped. Zones are first gathered in squares of one degree, of which the earth has 64,800; squares grow until at most
+    ``most`` are left, and boxes that meet are joined. The pad is widened to the largest cell extent, so every
+    target hexagon lies inside a box whatever the cell size.
     """
     b = ring_bounds(F.col("boundary"))
-    row = tz.agg(
-        F.count(F.lit(1)).alias("n"),
+    rows = tz.groupBy(F.floor("center_lat").alias("y"), F.floor("center_lng").alias("x")).agg(
         F.min("center_lat").alias("lo_lat"), F.max("center_lat").alias("hi_lat"),
         F.min("center_lng").alias("lo_lng"), F.max("center_lng").alias("hi_lng"),
         F.max(F.greatest(b["max_lat"] - b["min_lat"], b["max_lng"] - b["min_lng"])).alias("extent"),
-    ).first()
-    if row is None or not row.n:
+    ).collect()
+    if not rows:
         return None
-    p = max(pad, row.extent)
-    return (row.lo_lat - p, row.hi_lat + p, row.lo_lng - p, row.hi_lng + p)
+    p = max(pad, *(r.extent for r in rows))
+    squares = {(r.y, r.x): (r.lo_lat - p, r.hi_lat + p, r.lo_lng - p, r.hi_lng + p) for r in rows}
+    while len(squares) > most:
+        larger: dict[tuple[int, int], Box] = {}
+        for (y, x), box in squares.items():
+            key = (y // 2, x // 2)
+            larger[key] = _around(larger.get(key, box), box)
+        squares = larger
+    boxes: list[Box] = []
+    for box in squares.values():
+        while met := next((other for other in boxes if _meet(box, other)), None):
+            boxes.remove(met)
+            box = _around(box, met)
+        boxes.append(box)
+    return sorted(boxes)
+
+
+def _meet(a: Box, b: Box) -> bool:
+    return a[0] <= b[1] and b[0] <= a[1] and a[2] <= b[3] and b[2] <= a[3]
+
+
+def _around(a: Box, b: Box) -> Box:
+    return min(a[0], b[0]), max(a[1], b[1]), min(a[2], b[2]), max(a[3], b[3])
 
 
 def targets_of_runs(target_list: DataFrame, zones: DataFrame, run_suffix: str,

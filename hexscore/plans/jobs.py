@@ -7,15 +7,19 @@ Jobs that write files write below the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexscore.operators import buildings as bld
+from hexscore.operators import corridors as crd
 from hexscore.operators import listings as ls
 from hexscore.operators import monitoring as mon
 from hexscore.operators import neighbourhood as nb
 from hexscore.operators import population as pop
 from hexscore.operators import rasters as ras
+from hexscore.operators import registry as reg
 from hexscore.operators import scoring as sc
 from hexscore.operators import weights as wts
 from hexscore.operators import places as pl
@@ -367,8 +371,22 @@ def population_export(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN
 
 
 def activity_score_run(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
-    r = _inputs(spark, data_dir, run)
-    result = st.activity_score_run(r, _layout(spark, "run"))
+    return _whole_run(_inputs(spark, data_dir, run))
+
+
+def score_run_from_files(spark: SparkSession, data_dir: str, target_file: str, place_folder: str, building_folder: str,
+                         run: str = "targets") -> DataFrame:
+    """The whole run over the user's own CSV files; only zones and rasters come from the tables of ``data_dir``.
+
+    ``target_file`` has a column ``h3``. ``place_folder`` holds a file ``<category>_<cell>.csv`` for each search,
+    and ``building_folder`` building points in any number of files. Columns are found by their names.
+    """
+    return _whole_run(Inputs(files.RunFiles(spark, data_dir, run, target_file, place_folder, building_folder), run))
+
+
+def _whole_run(r: Inputs) -> DataFrame:
+    """Write all tables and exports of a run below a new folder; return its scores with the population."""
+    result = st.activity_score_run(r, _layout(r.spark, "run"))
     cols = ["cell", *[c for c in result.scores.columns if c not in ("cell", "h3", "tier", "score_raw", "score")],
             "score_raw", "score", "tier"]
     return result.scores.select(*cols).join(result.population, "cell", "left").select(*cols, "population")
@@ -400,8 +418,8 @@ def source_gaps(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> D
     """How much each source has for every target, and where people live but no building is on file."""
     r = _inputs(spark, data_dir, run)
     places = st.read_places(r).groupBy(F.col("search_cell").alias("cell")).agg(F.count("*").alias("place_rows"))
-    box = tgt.pruning_box(r.target_zones)
-    buildings = bld.all_in_targets(r.tables.buildings(), r.target_zones, box=box, step=r.step).groupBy("cell").agg(F.count("*").alias("building_rows"))
+    boxes = tgt.pruning_boxes(r.target_zones)
+    buildings = bld.all_in_targets(r.tables.buildings(), r.target_zones, boxes=boxes, step=r.step).groupBy("cell").agg(F.count("*").alias("building_rows"))
     light = st.light_features(r).select("cell", F.col("pixel_count").alias("light_pixels"))
     people = st.population_features(r).select("cell", "population")
     out = r.targets.select("cell")
@@ -426,6 +444,22 @@ def underserved_areas(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN
     return out.withColumn("gap", F.col("ride_rank") - F.col("score_rank"))
 
 
+def growth_corridors(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, day: date = date(2026, 4, 2), days: int = 60) -> DataFrame:
+    """Pairs of targets with rides between them before and after a day, and the scores of both."""
+    r = _inputs(spark, data_dir, run)
+    out = crd.growth_corridors(r.tables.read("rides"), r.target_zones, day, days, r.step)
+    scores = materialized(_scores(r).select("cell", "score"))
+    for side in ("a", "b"):
+        out = out.join(broadcast_if_small(scores.toDF(f"cell_{side}", f"score_{side}")), f"cell_{side}")
+    return out.select("cell_a", "cell_b", "rides_before", "rides_after", "change", "score_a", "score_b")
+
+
+def place_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place of all collections once, in the cell where it lies."""
+    t = Tables(spark, data_dir)
+    return reg.place_registry(t.places(), t.listings(), materialized(t.zones()))
+
+
 # ---------------------------------------------------------------- monitoring, neighbourhoods, several runs
 
 def scrape_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,6 +492,39 @@ def scores_by_run(spark: SparkSession, data_dir: str, run_suffix: str = "_full",
     return sc.score(per_run, model, by=["run_name"]).select("run_name", "cell", "score", "tier")
 
 
+def city_comparison(spark: SparkSession, data_dir: str, run_suffix: str = "_full") -> DataFrame:
+    """Whole cities on one scale: the cells of all valid runs are scored together, then summed up by run.
+
+    Active cells are those with a tier of Moderate or better.
+    """
+    t = Tables(spark, data_dir)
+    run_cells = materialized(tgt.targets_of_runs(t.target_list(), t.zones(), run_suffix))
+    r = Inputs(t, DEFAULT_RUN)
+    r.use_targets(run_cells.select("cell", "h3").distinct())
+    cells = _scores(r).select("cell", "score", F.col("tier").isin(*nb.CLUSTER_TIERS).alias("active")).join(st.population_features(r), "cell")
+    return run_cells.select("run_name", "cell").join(cells, "cell").groupBy("run_name").agg(
+        F.count("*").alias("cells"), F.avg("score").alias("mean_score"), F.count_if("active").alias("active_cells"),
+        F.coalesce(F.sum(F.when(F.col("active"), F.col("population"))), F.lit(0.0)).alias("active_population"))
+
+
+def city_targets(spark: SparkSession, data_dir: str, run: str = "r00_pilot", least_population: float | None = None,
+                 file: str | None = None) -> DataFrame:
+    """Grow a run's targets over adjacent zones of enough people, and write them as a new target file.
+
+    ``least_population`` is by default that of the run's least populated target. The file goes to ``file``, or to a new
+    folder. Returns ``cell, h3, population, given``.
+    """
+    r, whole = _inputs(spark, data_dir, run), _inputs(spark, data_dir, run)
+    whole.use_targets(r.zones.select("cell", "h3"))
+    people = whole.zones.select("cell", "h3").join(st.population_features(whole), "cell")
+    people = materialized(people.join(r.targets.select("cell", F.lit(True).alias("given")), "cell", "left").withColumn("given", F.coalesce("given", F.lit(False))))
+    if least_population is None:
+        least_population = people.where("given").agg(F.min("population")).first()[0] or 0.0
+    city = materialized(nb.grown(people, r.zones, F.col("population") >= float(least_population)))
+    files.write_single_csv(city.select("h3"), file or f"{scratch_dir(spark, 'city-targets')}/targets.csv", ["h3"])
+    return city.select("cell", "h3", "population", "given")
+
+
 def score_changes(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, folder: str | None = None,
                   model: ScoreModel = DEFAULT_MODEL) -> DataFrame:
     """How each target's score and tier moved from the earlier collection (places) to the new one (listings).
@@ -496,7 +563,7 @@ def building_features_stream(spark: SparkSession, data_dir: str, run: str = DEFA
     root = scratch_dir(spark, "building-stream")
     query = sb.start_building_sums(
         stream_table(spark, data_dir, "buildings"), r.target_zones, f"{root}/sums", f"{root}/checkpoint",
-        box=tgt.pruning_box(r.target_zones), step=r.step,
+        boxes=tgt.pruning_boxes(r.target_zones), step=r.step,
     )
     query.awaitTermination()
     return sb.building_features_now(spark, f"{root}/sums", r.targets)

@@ -138,8 +138,8 @@ def place_features(inputs: Inputs) -> DataFrame:
 
 
 def kept_buildings(inputs: Inputs) -> DataFrame:
-    box = tgt.pruning_box(inputs.target_zones)
-    return bld.buildings_in_targets(inputs.tables.buildings(), inputs.target_zones, box=box, step=inputs.step)
+    boxes = tgt.pruning_boxes(inputs.target_zones)
+    return bld.buildings_in_targets(inputs.tables.buildings(), inputs.target_zones, boxes=boxes, step=inputs.step)
 
 
 def light_features(inputs: Inputs, approximate: bool = False) -> DataFrame:
@@ -176,9 +176,10 @@ def building_feature_stage(inputs: Inputs, layout: Layout) -> tuple[DataFrame, i
     return out, int(kept)
 
 
-def light_feature_stage(inputs: Inputs, layout: Layout, place_table: str | None = None) -> DataFrame:
+def light_feature_stage(inputs: Inputs, layout: Layout, place_table: str | None = None, check_tiles: bool = True) -> DataFrame:
     """Check the tiles, then write the place table with the four light columns added or replaced."""
-    ras.require_clean_tiles(tile_problems(inputs))
+    if check_tiles:
+        ras.require_clean_tiles(tile_problems(inputs))
     source = place_table or layout.place_features
     if source.rstrip("/") == layout.place_light_features.rstrip("/"):
         raise ValueError("the light stage must not overwrite the table it reads")
@@ -187,10 +188,11 @@ def light_feature_stage(inputs: Inputs, layout: Layout, place_table: str | None
     return files.read_stage(inputs.spark, layout.place_light_features)
 
 
-def population_stage(inputs: Inputs, layout: Layout) -> DataFrame:
+def population_stage(inputs: Inputs, layout: Layout, check_tiles: bool = True) -> DataFrame:
     """Write the population table; after a failure no earlier table is left to export."""
     files.withdraw_stage(inputs.spark, layout.population)
-    ras.require_clean_tiles(tile_problems(inputs))
+    if check_tiles:
+        ras.require_clean_tiles(tile_problems(inputs))
     files.write_stage(population_features(inputs), layout.population)
     return files.read_stage(inputs.spark, layout.population)
 
@@ -228,7 +230,8 @@ def activity_score_run(inputs: Inputs, layout: Layout, model: ScoreModel = DEFAU
     place_feature_stage(inputs, layout)
     _, kept = building_feature_stage(inputs, layout)
     light_feature_stage(inputs, layout)
-    population = population_stage(inputs, layout) if with_population else None
+    # The light stage has just checked the tiles of both rasters.
+    population = population_stage(inputs, layout, check_tiles=False) if with_population else None
     scores = rescore_stage(inputs.spark, layout, inputs.zones, model)
     economic = files.export_economic(scores, layout.exports, inputs.resolution)
     pop_path = None

@@ -21,12 +21,12 @@ def start_building_sums(
     target_zones: DataFrame,
     sums_table: str,
     checkpoint: str,
-    box=None,
+    boxes=None,
     step: float | None = None,
     available_now: bool = True,
 ):
     """Start the streaming query that maintains per-target building sums in ``sums_table``."""
-    kept = bld.buildings_in_targets(stream, target_zones, box=box, step=step)
+    kept = bld.buildings_in_targets(stream, target_zones, boxes=boxes, step=step)
     sums = bld.building_sums(kept)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
