@@ -1,9 +1,10 @@
 """The main text of web pages, by rules on blocks of text in two passes.
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by where it
-stands, its length, its share of linked characters and its share of frequent function words. Inside an
-article, links count against a block only in a list of links. Short blocks that say too little stay
-open; the second pass gives them the label of the nearest decided block in the same part of the page.
+stands, its length, its share of linked characters, and its share of frequent function words or, in other
+languages than theirs, whether it ends like a sentence. Inside an article, links count against a block only in a
+list of links above the text. Short blocks that say too little stay open; the second pass gives them the label of the
+nearest decided block in the same part of the page. Where no block decides for text, open paragraphs and headings are it.
 
 Menus, comments, forms and the like are asides and don't count. Layouts use some of the same names for
 what holds the whole page, so an aside that the page's most running text stands in is none.
@@ -26,7 +27,7 @@ from hexscore.llm.arrays import beside_row
 LONG_WORDS = 10
 #: Share of characters inside links from which a block is a link rather than text.
 LINKED = 0.5
-#: So many links in a row, each in an element of the same kind, are a list of links even inside an article.
+#: So many links in a row, each in an element of the same kind, are a menu even inside an article, if no text comes before.
 LINK_LIST = 3
 #: Share of function words from which a long block is running text.
 FUNCTION_WORDS_SHARE = 0.1
@@ -44,6 +45,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose short blocks are text on a page that has no long ones.
+PROSE = HEADINGS | {"p", "blockquote", "pre", "li", "dd", "dt"}
 #: Elements whose content isn't text of the page.
 HIDDEN = frozenset("script style noscript template textarea title select button iframe object svg canvas audio video".split())
 #: Those that hold all that follows if they are never closed, and that a slash in the tag doesn't close.
@@ -60,6 +63,8 @@ ASIDE_NAMES = frozenset(
 )
 #: Those of them that may as well hold the whole page.
 WRAPPERS = frozenset("banner form header masthead modal page-header popup search share sharing sidebar site-header social toolbar widget widget-area widgets".split())
+#: Those that hold the title when they stand in an article.
+TITLE_NAMES = frozenset("header masthead page-header".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -69,6 +74,9 @@ _TOKEN = re.compile(
 _CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for name in HIDDEN}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of scripts that put no spaces between words; two make about one word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।။។][\"'»”’」』)\]]*\Z")
 
 
 @dataclass
@@ -160,6 +168,8 @@ def aside_mark(name: str, attributes: str, part: int) -> str | None:
     if name in ASIDE or (name == "header" and not part):
         return name
     names = ASIDE_NAMES.intersection(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split())
+    if part:
+        names -= TITLE_NAMES
     return min(names, key=lambda n: (n in WRAPPERS, n), default=None)
 
 
@@ -191,20 +201,24 @@ def main_text(html: str | None) -> str:
             labels.append(True)
         else:
             labels.append(False if listed or (inside and not b.part) else by_itself(b, links=bool(b.part)))
+    if True not in labels:
+        labels = [bool(b.part) or b.element in PROSE if label is None else label for b, label in zip(found, labels)]
     final = list(labels)
-    for i, label in enumerate(labels):
+    for i, (label, near) in enumerate(zip(labels, nearest_decided(found, labels))):
         if label is None:
-            near = [(abs(i - j), not other) for j, other in neighbours(found, labels, i)]
             final[i] = not min(near)[1] if near else bool(found[i].part)
     return "\n".join(b.text for b, good in zip(found, final) if good)
 
 
 def in_link_lists(found: list[Block]) -> list[bool]:
-    """For each block, whether it is one of several links that follow each other."""
+    """For each block, whether it is one of several links that follow each other before any text of its article."""
     out: list[bool] = []
-    for (is_link, _, _), run in groupby(found, lambda b: (b.is_link, b.part, b.element)):
-        n = len(list(run))
-        out += [is_link and n >= LINK_LIST] * n
+    begun: set[int] = set()
+    for (is_link, part, _), run in groupby(found, lambda b: (b.is_link, b.part, b.element)):
+        own = list(run)
+        out += [is_link and len(own) >= LINK_LIST and part not in begun] * len(own)
+        if part and any(by_itself(b) for b in own):
+            begun.add(part)
     return out
 
 
@@ -216,20 +230,24 @@ def by_itself(block: Block, links: bool = False) -> bool | None:
     if block.is_link and not links:
         return False
     words = _LETTERS.findall(block.text.lower())
-    if len(words) < LONG_WORDS:
+    if len(words) + len(_UNSPACED.findall(block.text)) // 2 < LONG_WORDS:
         return None
-    return bool(block.part) or sum(w in FUNCTION_WORDS for w in words) >= FUNCTION_WORDS_SHARE * len(words)
+    return bool(block.part or _SENTENCE_END.search(block.text)) or sum(w in FUNCTION_WORDS for w in words) >= FUNCTION_WORDS_SHARE * len(words)
 
 
-def neighbours(found: list[Block], labels: list[bool | None], i: int):
-    """The nearest decided blocks before and behind in the same part of the page."""
-    for step in (-1, 1):
-        j = i + step
-        while 0 <= j < len(found) and found[j].part == found[i].part:
-            if labels[j] is not None:
-                yield j, labels[j]
-                break
-            j += step
+def nearest_decided(found: list[Block], labels: list[bool | None]) -> list[list[tuple[int, bool]]]:
+    """For each block, how far the nearest decided ones before and behind it in its part are, and whether they are no text."""
+    near: list[list[tuple[int, bool]]] = [[] for _ in found]
+    for way in (range(len(found)), range(len(found) - 1, -1, -1)):
+        last, part = None, None
+        for i in way:
+            if found[i].part != part:
+                last, part = None, found[i].part
+            if labels[i] is not None:
+                last = i
+            elif last is not None:
+                near[i].append((abs(i - last), not labels[last]))
+    return near
 
 
 def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -237,7 +255,8 @@ def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
 
     Returns one row per input row: ``row`` (a struct of all input columns but the HTML) and ``text``.
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by one line break. A null or empty page, or one without main text, has an empty text.
+    joined by one line break. A null or empty page, or one without main text, has an empty text. Pages are read as a whole,
+    in time that grows with their length.
     """
 
     def extract(batches):

@@ -1,5 +1,7 @@
 """Language prediction on held-out rows, and page text on small made-up pages."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,11 +65,34 @@ def test_rare_languages_are_learned(spark):
     (f"<article><video src=x><p>{PARAGRAPH}</p><script src='x'/>no</script><button title='a>b'>no</button></article>", PARAGRAPH),
     (f"<article><h1><a href=1>Title</a></h1><p><a href=2>Author</a></p><p>{PARAGRAPH}</p><ul><li><a href=3>The source</a> of it</ul></article>", f"Title\nAuthor\n{PARAGRAPH}\nThe source of it"),
     (f"<article><h2><a href=1>Title</a></h2><ul><li><a href=2>One</a><li><a href=3>Two</a><li><a href=4>Three</a></ul><p><a href=5>{PARAGRAPH}</a></p></article>", f"Title\n{PARAGRAPH}"),
+    ("<h1>Cake</h1><p>Mix it.</p><p>Bake it.</p>", "Cake\nMix it.\nBake it."),
+    ("<ul><li><a href=1>Home</a><li><a href=2>Shop</a></ul><h1>Cake</h1><p>Mix it.</p><div>Imprint</div>", "Cake\nMix it."),
+    (f"<article><div class='header'><h1>Title</h1></div><p>{PARAGRAPH}</p></article>", f"Title\n{PARAGRAPH}"),
+    (f"<article><p>{PARAGRAPH}</p><ul><li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a></ul></article>", f"{PARAGRAPH}\nOne\nTwo\nThree"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("text", [  # made-up paragraphs
+    "Вчера вечером старый мост через реку закрыли, потому что вода поднялась почти до самых перил.",
+    "A ponte antiga foi fechada ontem à noite, porque a água subiu quase até ao topo dos pilares.",
+    "De oude brug werd gisteravond gesloten, omdat het water bijna tot aan de leuning was gestegen.",
+    "Stary most zamknięto wczoraj wieczorem, ponieważ woda podniosła się prawie do samej poręczy.",
+    "昨天晚上，因为河水几乎涨到了栏杆，人们关闭了这座古老的桥。",
+])
+def test_text_of_any_language(text):
+    menu = "<ul><li><a href=1>A</a><li><a href=2>B</a></ul>"
+    assert main_text(f"<div>{menu}<div><p>{text}</p><p>{text}</p></div>{menu}</div>") == f"{text}\n{text}"
+
+
+def test_many_short_blocks_take_little_time():
+    seconds = time.process_time()
+    assert main_text("<div>Word</div>" * 40_000) == ""
+    assert main_text("<article>" + "<div>Word</div>" * 40_000) == "\n".join(["Word"] * 40_000)
+    assert time.process_time() - seconds < 8
+
+
 def test_every_page_keeps_its_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (1, "u", f"<p>{PARAGRAPH}", "t")], "page_id long, url string, html string, text string")
     assert sorted((r.row.page_id, r.row.text, r.text) for r in extract_text(pages).collect()) == [(1, "t", ""), (1, "t", PARAGRAPH)]
