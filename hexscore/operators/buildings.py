@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexscore.operators.spatial import assign_cells
 from hexscore.settings import LARGE_AREA, MIN_CONFIDENCE
+from hexscore.sources.building_store import SQUARE
 
 BUILDING_FEATURES = ["building_count", "large_buildings", "large_buildings_pct", "avg_building_confidence"]
 
@@ -21,11 +23,16 @@ def confident(buildings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> D
 
 
 def within_boxes(points: DataFrame, boxes, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
-    """Literal range filters (pushed into the scan); a box is (min_lat, max_lat, min_lng, max_lng)."""
-    y, x = F.col(lat), F.col(lng)
-    ranges = [(y >= F.lit(float(lo_lat))) & (y <= F.lit(float(hi_lat))) & (x >= F.lit(float(lo_lng))) & (x <= F.lit(float(hi_lng)))
-              for lo_lat, hi_lat, lo_lng, hi_lng in boxes]
-    return points.filter(reduce(or_, ranges))
+    """Literal range filters (pushed into the scan); a box is (min_lat, max_lat, min_lng, max_lng).
+
+    Of points stored by place, only the folders of squares that meet a box are opened.
+    """
+    def inside(box) -> F.Column:
+        axes = [(lat, box[0], box[1]), (lng, box[2], box[3])]
+        axes += [(c, math.floor(low), math.floor(high)) for c, (_, low, high) in zip(SQUARE, list(axes)) if c in points.columns]
+        return reduce(and_, (F.col(c).between(low, high) for c, low, high in axes))
+
+    return points.filter(reduce(or_, map(inside, boxes)))
 
 
 def building_cells(buildings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -54,8 +61,8 @@ def buildings_in_targets(
 
 def all_in_targets(buildings: DataFrame, target_zones: DataFrame, boxes=None, step: float | None = None) -> DataFrame:
     """The target cell of every building row in one, whatever its confidence."""
-    b = buildings.select("latitude", "longitude")
-    b = b if boxes is None else within_boxes(b, boxes)
+    b = buildings if boxes is None else within_boxes(buildings, boxes)
+    b = b.select("latitude", "longitude")
     return assign_cells(b, target_zones, "latitude", "longitude", how="inner", step=step).select("cell")
 
 

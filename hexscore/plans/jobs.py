@@ -28,6 +28,7 @@ from hexscore.operators.spatial import assign_cells
 from hexscore.session import broadcast_if_small, materialized, scratch_dir
 from hexscore.settings import DEFAULT_MODEL, DEFAULT_RESOLUTION, DEFAULT_RUN, SEARCH_CATEGORIES, ScoreModel
 from hexscore.sources import files
+from hexscore.sources.building_store import read_building_store, write_building_store
 from hexscore.plans import stages as st
 from hexscore.plans.stages import Inputs, Layout
 from hexscore.sources.tables import Tables
@@ -97,6 +98,20 @@ def building_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN
     return bld.building_features(_kept_buildings(r), r.targets)
 
 
+def building_store_features(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, store: str | None = None) -> DataFrame:
+    """Building features read from a store laid out by place, of which only the parts near the targets are opened.
+
+    ``store`` names one that ``write_building_store`` has written; by default all buildings go to a new one first.
+    """
+    r = _inputs(spark, data_dir, run)
+    if store is None:
+        store = scratch_dir(spark, "building-store")
+        write_building_store(r.tables.buildings(), store)
+    boxes = tgt.pruning_boxes(r.target_zones)
+    kept = bld.buildings_in_targets(read_building_store(spark, store), r.target_zones, boxes=boxes, step=r.step)
+    return bld.building_features(kept, r.targets)
+
+
 # ---------------------------------------------------------------- places
 
 def _read_places(r: Inputs) -> DataFrame:
