@@ -25,6 +25,9 @@ def spark():
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Hundreds of jobs share the session: keep few finished queries, whose plans fill the memory.
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.memory", "3g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
