@@ -2,19 +2,20 @@
 
 A search is one (search_cell, category).  ``seq`` is the arrival order of a
 listing within its search; rows with equal (search_cell, category, seq) are
-copies of one listing.  Both deduplication steps keep, per key, the listing
-with the smallest ``seq``; they are aggregations (``min`` over a struct led by
-``seq``), which combine partially in every task, so a search holding a large
-share of all rows is never gathered into one task.
+copies of one listing.  Raw listings are read and shuffled once, to blocks of
+consecutive ``seq`` values of a search, so a search holding a large share of
+all rows is never gathered into one task.  Both deduplication steps then keep,
+per key, the listing with the smallest ``seq``; they are aggregations (``min``
+over a struct led by ``seq``), which combine partially in every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexscore.functions.text import category_key, hotel_price, listing_code_text, place_name
-from hexscore.operators.ordering import dense_rank_within
+from hexscore.operators.ordering import BLOCK
 
 SEARCH = ["search_cell", "category"]
 
@@ -24,24 +25,26 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return listings.dropDuplicates(["search_cell", "category", "seq"])
 
 
-def listing_names(listings: DataFrame) -> DataFrame:
-    """``search_cell, category, seq, name, category_key`` for every distinct listing.
+def listing_names(listings: DataFrame, columns: tuple[str, ...] = ("label", "code_text", "price_texts"), block: int = BLOCK) -> DataFrame:
+    """``search_cell, category, seq, name, category_key`` for every distinct listing, with ``columns`` of the input.
 
     An empty label becomes 'Place N', N being the listing's 1-based position
-    among the distinct seq values of its search.
+    among the distinct seq values of its search. ``rows`` counts the copies.
     """
-    d = distinct_listings(listings)
-    unnamed = d.filter(F.col("label").isNull() | (F.col("label") == ""))
-    # Positions are computed for every seq (a position depends on all of them),
-    # but only joined onto the unnamed rows.
-    positions = dense_rank_within(d.select(*SEARCH, "seq"), SEARCH, "seq", out="__pos")
-    unnamed_pos = unnamed.select(*SEARCH, "seq").join(positions, [*SEARCH, "seq"])
-    named = (
-        d.join(unnamed_pos, [*SEARCH, "seq"], "left")
-        .withColumn("name", place_name(F.col("label"), F.col("__pos")))
-        .drop("__pos")
-    )
-    return named.withColumn("category_key", category_key(F.col("category")))
+    # A struct is never null, so the join below adds no filter to one side only, and both sides read one shuffle.
+    key = F.struct(*SEARCH, F.floor(F.col("seq") / block).alias("block"))
+    dealt = listings.select(key.alias("__block"), "seq", *columns).repartition("__block")
+    distinct = dealt.groupBy("__block", "seq").agg(F.min(F.struct(*columns)).alias("__row"), F.count(F.lit(1)).alias("rows"))
+    # Counting the rows themselves, not 1, reads the columns that the other side reads.
+    sizes = distinct.groupBy("__block").agg(F.count("__row").alias("__size"))
+    earlier = Window.partitionBy(*(f"__block.{c}" for c in SEARCH)).orderBy("__block.block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__block", F.sum("__size").over(earlier).alias("__before")).where("__before > 0")
+    position = F.row_number().over(Window.partitionBy("__block").orderBy("seq"))
+    placed = distinct.withColumn("__at", position).join(before, "__block", "left")
+    name = place_name(F.col("__row.label"), F.col("__at") + F.coalesce("__before", F.lit(0)))
+    return placed.select(
+        *(f"__block.{c}" for c in SEARCH), "seq", *(f"__row.{c}" for c in columns), "rows", name.alias("name"),
+        category_key(F.col("__block.category")).alias("category_key"))
 
 
 def listing_codes(listings: DataFrame) -> DataFrame:
@@ -59,31 +62,37 @@ def parsed_listings(listings: DataFrame) -> DataFrame:
     return listing_names(listings).select(
         *SEARCH, "seq", "name", "category_key",
         listing_code_text(F.col("code_text")).alias("plus_code"),
-        hotel_price(F.col("category"), F.col("price_texts")).alias("hotel_price"),
+        hotel_price(F.col("category"), F.col("price_texts")).alias("hotel_price"), "rows",
     )
 
 
-def _first_per_key(df: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
-    """The row with the smallest seq per key, as one partial-aggregating groupBy."""
+def _first_per_key(df: DataFrame, keys: list[str], carried: list[str], *counts: F.Column) -> DataFrame:
+    """The row with the smallest seq per key and ``counts`` over its rows, as one partial-aggregating groupBy."""
     best = F.min(F.struct("seq", *carried)).alias("__best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, F.col("__best.seq").alias("seq"), *[F.col(f"__best.{c}").alias(c) for c in carried]
-    )
+    found = df.groupBy(*keys).agg(best, *counts)
+    return found.select(*keys, "__best.*", *[c for c in found.columns if c not in (*keys, "__best")])
 
 
 def dedup_by_name(parsed: DataFrame) -> DataFrame:
-    """Within each search keep the first listing of each exact name."""
-    carried = [c for c in parsed.columns if c not in (*SEARCH, "seq", "name")]
-    return _first_per_key(parsed, [*SEARCH, "name"], carried)
+    """Within each search keep the first listing of each exact name.
+
+    ``rows`` and ``listings`` count the raw rows and the distinct listings that it stands for.
+    """
+    carried = [c for c in parsed.columns if c not in (*SEARCH, "seq", "name", "rows")]
+    return _first_per_key(parsed, [*SEARCH, "name"], carried, F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("listings"))
 
 
 def dedup_by_code(by_name: DataFrame) -> DataFrame:
-    """Within each search keep the first listing per code, or per name when the code is empty."""
+    """Within each search keep the first listing per code, or per name when the code is empty.
+
+    ``rows``, ``listings`` and ``names`` count what it stands for.
+    """
     keyed = by_name.withColumn(
         "__key", F.coalesce(F.when(F.col("plus_code") != "", F.col("plus_code")), F.col("name"))
     )
-    carried = [c for c in by_name.columns if c not in (*SEARCH, "seq")]
-    return _first_per_key(keyed, [*SEARCH, "__key"], carried).drop("__key")
+    carried = [c for c in by_name.columns if c not in (*SEARCH, "seq", "rows", "listings")]
+    counts = [F.sum("rows").alias("rows"), F.sum("listings").alias("listings"), F.count(F.lit(1)).alias("names")]
+    return _first_per_key(keyed, [*SEARCH, "__key"], carried, *counts).drop("__key")
 
 
 def listings_clean(listings: DataFrame) -> DataFrame:
@@ -93,29 +102,23 @@ def listings_clean(listings: DataFrame) -> DataFrame:
 
 
 def listings_dedup_name(listings: DataFrame) -> DataFrame:
-    return dedup_by_name(listing_names(listings).select(*SEARCH, "seq", "name")).select(*SEARCH, "seq", "name")
+    return dedup_by_name(listing_names(listings, ("label",)).select(*SEARCH, "seq", "name", "rows")).select(*SEARCH, "seq", "name")
 
 
 def duplicate_report(listings: DataFrame) -> DataFrame:
     """Per search: rows, repeated rows, rows dropped by name and by code, rows kept.
 
-    rows = repeated_rows + dropped_by_name + dropped_by_code + kept.
+    rows = repeated_rows + dropped_by_name + dropped_by_code + kept. The cleaning itself counts
+    what each kept row stands for, so the report only sums up its result.
     """
-    raw = listings.groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("rows"))
-    distinct = distinct_listings(listings).groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("__distinct"))
-    parsed = parsed_listings(listings)
-    by_name = dedup_by_name(parsed)
-    named = by_name.groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("__by_name"))
-    kept = dedup_by_code(by_name).groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("kept"))
-    return (
-        raw.join(distinct, SEARCH).join(named, SEARCH).join(kept, SEARCH)
-        .select(
-            *SEARCH, "rows",
-            (F.col("rows") - F.col("__distinct")).alias("repeated_rows"),
-            (F.col("__distinct") - F.col("__by_name")).alias("dropped_by_name"),
-            (F.col("__by_name") - F.col("kept")).alias("dropped_by_code"),
-            "kept",
-        )
+    kept = dedup_by_code(dedup_by_name(parsed_listings(listings)))
+    totals = kept.groupBy(*SEARCH).agg(*(F.sum(c).alias(c) for c in ("rows", "listings", "names")), F.count(F.lit(1)).alias("kept"))
+    return totals.select(
+        *SEARCH, "rows",
+        (F.col("rows") - F.col("listings")).alias("repeated_rows"),
+        (F.col("listings") - F.col("names")).alias("dropped_by_name"),
+        (F.col("names") - F.col("kept")).alias("dropped_by_code"),
+        "kept",
     )
 
 
