@@ -14,6 +14,9 @@ anchors, each with the tokens before it that its windows reach back to.
    the operator's own partitioning of suffixes names. A passage that a third of
    all documents share so reaches a bucket once per chunk.
 3. Buckets sort their suffixes and mark the windows that a smaller id has too.
+   At the edges of a passage suffixes differ in each document, so those of a core
+   that many chunks hold would crowd one bucket. Their windows are sent by
+   themselves instead, each to the bucket that its own 64-bit hash names.
 4. Each chunk turns the marks into covered tokens.
 
 The chunked documents are shuffled once; the later steps reuse that exchange.
@@ -26,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +41,9 @@ CHUNK_BYTES = 4 << 20
 #: Tokens whose anchors are searched at once; keeps the arrays in the CPU's cache.
 SLICE = 1 << 17
 LAST_ID = np.int64(2**63 - 1)
+#: Cores in more chunks than this have their windows compared one by one.
+CROWDED = 64
+WINDOWS = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<u4")])
 MARKS = np.dtype([("at", "<u4"), ("windows", "<u8")])
 
 
@@ -51,7 +58,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Plan:
-    """How an operator reads tokens and partitions suffixes. ``length - core`` is at most 63."""
+    """How an operator reads tokens and partitions suffixes."""
 
     length: int
     core: int
@@ -69,6 +76,12 @@ class Plan:
         return np.dtype([("right", self.token_type, (self.length,)), ("left", self.token_type, (self.reach,)), ("near", "u1"), ("far", "u1"), ("doc", "<i8"), ("at", "<u4")])
 
 
+def check_length(length: int, core: int) -> None:
+    """The windows of an anchor are bits of one number, so there can be 64 at most."""
+    if not core <= length <= core + 63:
+        raise ValueError(f"length must be between {core} and {core + 63}, not {length}")
+
+
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     span = 1
     while span * 2 <= width:
@@ -101,12 +114,14 @@ def chunk_tokens(table: pa.Table, plan: Plan) -> tuple[pa.Table, np.ndarray, Tok
     return table, ids[order], plan.tokens(*flat_texts(table["text"]))
 
 
-def suffixes(plan: Plan, ids: np.ndarray, tokens: Tokens, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes to compare elsewhere, and marks of windows that this chunk already settles."""
+def suffixes(plan: Plan, ids: np.ndarray, tokens: Tokens, shared: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes and the windows to compare elsewhere, and marks of windows that this chunk already settles."""
     at, first, last = anchors(tokens, plan.length, plan.core)
     keys = tokens.cores[at]
     doc = np.searchsorted(tokens.bounds, at, "right") - 1
-    keep = np.isin(keys, shared) | np.isin(keys, several(keys, ids[doc]))
+    single = np.isin(keys, crowded)
+    windows, done = crowded_windows(plan, tokens, ids[doc[single]], first[single], last[single])
+    keep = ~single & (np.isin(keys, shared) | np.isin(keys, several(keys, ids[doc])))
     at, first, last, doc = at[keep], first[keep], last[keep], doc[keep]
     out = np.zeros(len(at), plan.suffix)
     padded = np.concatenate([np.zeros(plan.reach, tokens.values.dtype), tokens.values[: tokens.bounds[-1]], np.zeros(plan.length, tokens.values.dtype)])
@@ -118,7 +133,35 @@ def suffixes(plan: Plan, ids: np.ndarray, tokens: Tokens, shared: np.ndarray) ->
         out["right"][part] = np.where(np.arange(plan.length) < (plan.length - near[part])[:, None], around[:, plan.reach :], 0)
         out["left"][part] = np.where(np.arange(plan.reach) < far[part][:, None], around[:, : plan.reach][:, ::-1], 0)
     out["near"], out["far"], out["doc"], out["at"] = near, far, ids[doc], at
-    return settled(plan, out)
+    out, marks = settled(plan, out)
+    return out, windows, np.concatenate([marks, done])
+
+
+def crowded_windows(plan: Plan, tokens: Tokens, ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every window that starts from ``first`` to ``last``. Those that a smaller id of the chunk has are marked, not sent."""
+    each = last - first + 1
+    at = np.arange(each.sum()) + np.repeat(first - np.cumsum(each) + each, each)
+    out = np.zeros(len(at), WINDOWS)
+    out["doc"], out["at"] = np.repeat(ids, each), at
+    for offset in (*range(0, plan.reach, plan.core), plan.reach):
+        out["hash"] = mixed(out["hash"] * ODD + tokens.cores[at + offset])
+    repeat = later(out["hash"], out["doc"])
+    return out[~repeat], window_marks(out["at"][repeat])
+
+
+def later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which rows have a larger id than another row of the same key."""
+    order = np.lexsort((docs, keys))
+    firsts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0]) if len(keys) else order
+    out = np.zeros(len(keys), bool)
+    out[order] = docs[order] > np.repeat(docs[order][firsts], np.diff(np.r_[firsts, len(keys)]))
+    return out
+
+
+def window_marks(starts: np.ndarray) -> np.ndarray:
+    marks = np.ones(len(starts), MARKS)
+    marks["at"] = starts
+    return marks
 
 
 def several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -225,24 +268,29 @@ def with_repeats(
         source = np.repeat(table["source"].to_numpy(), [len(x) // 8 for x in table["data"].to_pylist()])
         keys = undealt(table["data"], np.dtype("<u8"))
         _, at, times = np.unique(keys, return_inverse=True, return_counts=True)
-        keep = times[at] > 1
-        chunk, data = dealt(source[keep], keys[keep])
-        return pa.table({"chunk": chunk, "data": data})
+        times, out = times[at], []
+        for crowded, keep in ((False, (times > 1) & (times <= CROWDED)), (True, times > CROWDED)):
+            chunk, data = dealt(source[keep], keys[keep])
+            out.append(pa.table({"chunk": chunk, "crowded": pa.array([crowded] * len(chunk), pa.bool_()), "data": data}))
+        return pa.concat_tables(out)
 
     def send(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         _, ids, tokens = chunk_tokens(table, plan)
-        rows, marks = suffixes(plan, ids, tokens, undealt(known["data"], np.dtype("<u8")))
+        crowded = known["crowded"].to_numpy()
+        few, many = (undealt(known.filter(pa.array(which))["data"], np.dtype("<u8")) for which in (~crowded, crowded))
+        rows, windows, marks = suffixes(plan, ids, tokens, few, many)
         bucket, data = dealt(plan.bucket(rows["right"]) % n, rows)
-        data = squeezed(data)
-        if len(marks):
-            own, done = dealt(np.full(len(marks), key[0].as_py() % n), marks)
-            bucket, data = pa.concat_arrays([bucket, own]), pa.concat_arrays([data, done])
-        final = pa.array([False] * (len(bucket) - bool(len(marks))) + [True] * bool(len(marks)), pa.bool_())
-        return pa.table({"bucket": bucket, "source": pa.array([key[0].as_py()] * len(bucket), pa.int64()), "final": final, "data": data})
+        parts = {
+            "suffixes": (bucket, squeezed(data)),
+            "windows": dealt((windows["hash"] % np.uint64(n)).astype(np.int64), windows),
+            "marks": dealt(np.full(len(marks), key[0].as_py() % n), marks),
+        }
+        return pa.concat_tables(
+            pa.table({"bucket": bucket, "source": pa.array([key[0].as_py()] * len(bucket), pa.int64()), "kind": pa.array([kind] * len(bucket), pa.string()), "data": data})
+            for kind, (bucket, data) in parts.items())
 
     def compare(table: pa.Table) -> pa.Table:
-        final = table["final"].to_numpy()
-        done, table = table.filter(pa.array(final)), table.filter(pa.array(~final))
+        done, single, table = (table.filter(pc.equal(table["kind"], kind)) for kind in ("marks", "windows", "suffixes"))
         sent = expanded(table["data"])
         source = np.repeat(table["source"].to_numpy(), [len(x) // plan.suffix.itemsize for x in sent])
         rows = np.frombuffer(b"".join(sent), plan.suffix)
@@ -252,7 +300,10 @@ def with_repeats(
         hit = windows > 0
         marks = np.zeros(hit.sum(), MARKS)
         marks["at"], marks["windows"] = rows["at"][hit], windows[hit]
-        chunk, data = dealt(source[hit], marks)
+        windows = undealt(single["data"], WINDOWS)
+        repeat = later(windows["hash"], windows["doc"])
+        owner = np.repeat(single["source"].to_numpy(), [len(x) // WINDOWS.itemsize for x in single["data"].to_pylist()])
+        chunk, data = dealt(np.r_[source[hit], owner[repeat]], np.concatenate([marks, window_marks(windows["at"][repeat])]))
         return pa.concat_tables([pa.table({"chunk": chunk, "data": data}), pa.table({"chunk": done["source"], "data": done["data"]})])
 
     def finish(table: pa.Table, marks: pa.Table) -> pa.Table:
@@ -260,8 +311,8 @@ def with_repeats(
         return result(table, ids, tokens, covered(undealt(marks["data"], MARKS), int(tokens.bounds[-1]), plan))
 
     by_chunk = chunks.groupBy("chunk")
-    known = by_chunk.applyInArrow(cores, "bucket long, source long, data binary").groupBy("bucket").applyInArrow(shared, "chunk long, data binary")
-    sent = by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send, "bucket long, source long, final boolean, data binary")
+    known = by_chunk.applyInArrow(cores, "bucket long, source long, data binary").groupBy("bucket").applyInArrow(shared, "chunk long, crowded boolean, data binary")
+    sent = by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send, "bucket long, source long, kind string, data binary")
     marks = sent.groupBy("bucket").applyInArrow(compare, "chunk long, data binary")
     return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(finish, schema)
 

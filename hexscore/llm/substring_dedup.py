@@ -85,7 +85,9 @@ def remove_repeated_passages(docs: DataFrame, *, id_column: str = "doc_id", text
 
     A null or empty text has no words. Rows with one id count as one document. A null id counts
     as the largest. An empty table gives an empty table. Extra columns may have any name.
+    ``length`` is 4 to 67.
     """
+    repeats.check_length(length, CORE)
     chunks, n = repeats.chunked(docs, id_column, text_column)
     crowded = crowded_prefixes(docs, text_column, length, n)
     plan = repeats.Plan(length, CORE, word_tokens, lambda right: group_of(right[:, :CORE], crowded), "<u8")

@@ -63,7 +63,9 @@ def remove_repeated_bytes(docs: DataFrame, *, id_column: str = "doc_id", text_co
     With ``whole_characters`` a character that loses a byte goes altogether, so that the rest is text.
     A null or empty text has no bytes. Rows with one id count as one document. A null id counts
     as the largest. An empty table gives an empty table. Extra columns may have any name.
+    ``length`` is 16 to 79.
     """
+    repeats.check_length(length, CORE)
     chunks, n = repeats.chunked(docs, id_column, text_column)
     split = splitters(docs, text_column, length, n)
     plan = repeats.Plan(length, CORE, byte_tokens, lambda right: np.searchsorted(split, leading(right), "right"), "u1")

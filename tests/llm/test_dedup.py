@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from hexscore.llm import near_dedup
+from hexscore.llm import near_dedup, repeats
 from hexscore.llm.near_dedup import near_duplicates
 from hexscore.llm.substring_dedup import remove_repeated_passages
 from hexscore.llm.suffix_dedup import remove_repeated_bytes
@@ -56,6 +56,26 @@ def test_repeated_passages(odd_docs, odd_texts):
         assert row.kept == " ".join(w for w, g in zip(words[i], gone[i]) if not g)
 
 
+def test_passage_in_most_documents(spark, monkeypatch):
+    """Made-up documents around one passage, most with other words at its edges; its windows are compared one by one."""
+    monkeypatch.setattr(repeats, "CROWDED", 3)
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(70)]
+    texts = {i: [f"x{rng.randint(0, 3)}" for _ in range(rng.randint(0, 9))] + words[rng.randint(0, 3) :] + [f"y{rng.randint(0, 3)}" for _ in range(rng.randint(0, 9))] for i in range(150)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(4)
+    gone = covered(list(texts.items()), 50)
+    assert {r.row.doc_id: r.kept for r in remove_repeated_passages(docs).collect()} == {i: " ".join(w for w, g in zip(t, gone[i]) if not g) for i, t in texts.items()}
+    data = {i: " ".join(t).encode() for i, t in texts.items()}
+    gone = covered([(i, list(b)) for i, b in data.items()], 50)
+    assert {r.row.doc_id: bytes(r.kept) for r in remove_repeated_bytes(docs).collect()} == {i: bytes(c for c, g in zip(b, gone[i]) if not g) for i, b in data.items()}
+
+
+def test_lengths_that_are_refused(odd_docs):
+    for length in (10, 80):
+        with pytest.raises(ValueError, match="length"):
+            remove_repeated_bytes(odd_docs, length=length)
+
+
 def test_near_duplicates(odd_docs, odd_texts):
     sets = {}
     for i, text in odd_texts:
