@@ -85,7 +85,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 512 to 4,096 tokens."""
     store = scratch_dir(spark, "token-lengths")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokenizer.with_token_counts(docs).select("row.doc_id", "n_tokens").write.parquet(store)
+    stored = F.col("n_tokens") + 1  # in token files an end id follows each document
+    tokenizer.with_token_counts(docs).select("row.doc_id", stored.alias("n_tokens")).write.parquet(store)
     return packing.pack(spark.read.parquet(store))
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from hexscore.llm import queries
 from hexscore.llm.packing import best_fit, pack
 from hexscore.llm.token_counts import commit_changes, token_totals
 from hexscore.llm.token_files import read_token_files, write_token_files
@@ -99,3 +100,12 @@ def test_pack_places_every_token(spark):
         assert own[0][0] == 0 and own[-1][1] <= size and all(a[1] == b[0] for a, b in zip(own, own[1:]))
     assert sum(want.values()) > 0.95 * sum(size for _, size in spans)
     assert pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
+
+
+def test_packed_sequences_can_be_cut_from_token_files(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    stored = {r.doc_id: r.n_tokens for r in queries.token_file_index(spark, str(tmp_path)).collect()}
+    packed = {}
+    for r in queries.packed_sequences(spark, str(tmp_path)).collect():
+        packed[r.doc_id] = packed.get(r.doc_id, 0) + r.n_tokens
+    assert packed == stored
