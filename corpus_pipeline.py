@@ -43,7 +43,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
     store = scratch_dir(spark, "token-lengths")
-    tokenizer.with_token_counts(docs.select("doc_id", "text")).select("row.doc_id", "n_tokens").write.parquet(store)
+    stored = F.col("n_tokens") + 1  # in token files an end id follows each document
+    tokenizer.with_token_counts(docs.select("doc_id", "text")).select("row.doc_id", stored.alias("n_tokens")).write.parquet(store)
     return packing.pack(spark.read.parquet(store))
 
 
