@@ -15,7 +15,7 @@ anchors, each with the tokens before it that its windows reach back to.
    all documents share so reaches a bucket once per chunk.
 3. Buckets sort their suffixes and mark the windows that a smaller id has too.
    At the edges of a passage suffixes differ in each document, so those of a core
-   that many chunks hold would crowd one bucket. Their windows are sent by
+   that many chunks hold would outgrow one bucket. Their windows are sent by
    themselves instead, each to the bucket that its own 64-bit hash names.
 4. Each chunk turns the marks into covered tokens.
 
@@ -41,8 +41,11 @@ CHUNK_BYTES = 4 << 20
 #: Tokens whose anchors are searched at once; keeps the arrays in the CPU's cache.
 SLICE = 1 << 17
 LAST_ID = np.int64(2**63 - 1)
-#: Cores in more chunks than this have their windows compared one by one.
-CROWDED = 64
+#: Suffixes of one core that a task may have to sort. Beyond it, their windows are compared one by one: those
+#: spread over all tasks, but take more room than suffixes of bytes do.
+GROUP_BYTES = 64 << 20
+#: Documents of a chunk that may hold the same core with other words around it, as documents are about 2 KB long.
+CHUNK_DOCUMENTS = 2000
 WINDOWS = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<u4")])
 MARKS = np.dtype([("at", "<u4"), ("windows", "<u8")])
 
@@ -258,6 +261,8 @@ def with_repeats(
 ) -> DataFrame:
     """``result`` of each chunk's rows, their ids, their tokens and which tokens are covered."""
 
+    most = GROUP_BYTES // (plan.suffix.itemsize * CHUNK_DOCUMENTS)
+
     def cores(key: tuple, table: pa.Table) -> pa.Table:
         _, _, tokens = chunk_tokens(table, plan)
         keys = np.unique(tokens.cores[anchors(tokens, plan.length, plan.core)[0]])
@@ -269,7 +274,7 @@ def with_repeats(
         keys = undealt(table["data"], np.dtype("<u8"))
         _, at, times = np.unique(keys, return_inverse=True, return_counts=True)
         times, out = times[at], []
-        for crowded, keep in ((False, (times > 1) & (times <= CROWDED)), (True, times > CROWDED)):
+        for crowded, keep in ((False, (times > 1) & (times <= most)), (True, times > max(1, most))):
             chunk, data = dealt(source[keep], keys[keep])
             out.append(pa.table({"chunk": chunk, "crowded": pa.array([crowded] * len(chunk), pa.bool_()), "data": data}))
         return pa.concat_tables(out)

@@ -56,9 +56,10 @@ def test_repeated_passages(odd_docs, odd_texts):
         assert row.kept == " ".join(w for w, g in zip(words[i], gone[i]) if not g)
 
 
-def test_passage_in_most_documents(spark, monkeypatch):
-    """Made-up documents around one passage, most with other words at its edges; its windows are compared one by one."""
-    monkeypatch.setattr(repeats, "CROWDED", 3)
+@pytest.mark.parametrize("group_bytes", [0, 64 << 20])
+def test_passage_in_most_documents(spark, monkeypatch, group_bytes):
+    """Made-up documents around one passage, most with other words at its edges; its suffixes fit in a task or don't."""
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     rng = random.Random(6)
     words = [f"w{i}" for i in range(70)]
     texts = {i: [f"x{rng.randint(0, 3)}" for _ in range(rng.randint(0, 9))] + words[rng.randint(0, 3) :] + [f"y{rng.randint(0, 3)}" for _ in range(rng.randint(0, 9))] for i in range(150)}
