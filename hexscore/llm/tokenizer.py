@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text encoded at once, and pieces a process remembers before it starts afresh.
 SLICE_BYTES = 2 << 20
 REMEMBERED = 1_000_000
+#: Pieces that go through the tokenizer at once; what it returns takes far more room than the ids.
+LEARNED_AT_ONCE = 8192
 #: Size of the table that finds most pieces without a search.
 SLOTS = 1 << 20
 
@@ -68,7 +72,8 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the pieces, in order, and their numbers
+        self.numbers = np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 16, self.dtype)
         self.bounds = np.zeros(1 << 16, np.int64)
         self.slot_hash = np.zeros(SLOTS, np.uint64)
@@ -93,28 +98,32 @@ class Encoder:
         rest = np.flatnonzero(self.slot_hash[slots] != hashes)
         if len(rest):
             some, first, at = np.unique(hashes[rest], return_index=True, return_inverse=True)
-            found = np.array([self.known.get(h, -1) for h in some.tolist()], np.int64)
-            new = np.flatnonzero(found < 0)
+            place = np.searchsorted(self.known, some)
+            new = np.flatnonzero(np.searchsorted(self.known, some, "right") == place)
             if len(new):
                 spans = zip(starts[rest[first[new]]].tolist(), stops[rest[first[new]]].tolist())
-                found[new] = self.learn(some[new], [raw[i:j].decode() for i, j in spans])
-            numbers[rest] = found[at]
+                learnt = self.learn([raw[i:j] for i, j in spans])
+                self.known = np.insert(self.known, place[new], some[new])
+                self.numbers = np.insert(self.numbers, place[new], learnt)
+            numbers[rest] = self.numbers[np.searchsorted(self.known, some)][at]
             self.slot_hash[slots[rest]], self.slot_number[slots[rest]] = hashes[rest], numbers[rest]
         return numbers, np.searchsorted(starts, bounds)
 
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> np.ndarray:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        have, used = len(self.known), self.bounds[len(self.known)]
-        ends = used + np.cumsum([len(e) for e in encoded])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+    def learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Encode new pieces and return their numbers."""
+        have = len(self.known)
         while have + len(pieces) >= len(self.bounds):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        self.ids[used : ends[-1]] = np.concatenate([np.array(e, self.dtype) for e in encoded])
-        self.bounds[have + 1 : have + len(pieces) + 1] = ends
-        numbers = np.arange(have, have + len(pieces))
-        self.known.update(zip(hashes.tolist(), numbers.tolist()))
-        return numbers
+        for low in range(0, len(pieces), LEARNED_AT_ONCE):
+            some = [piece.decode() for piece in pieces[low : low + LEARNED_AT_ONCE]]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            used = self.bounds[have + low]
+            ends = used + np.cumsum([len(e) for e in encoded])
+            while ends[-1] > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), self.dtype)
+            self.bounds[have + low + 1 : have + low + len(some) + 1] = ends
+        return np.arange(have, have + len(pieces))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For successive runs of texts, all their ids and each text's bounds in them."""
@@ -140,14 +149,12 @@ def encoder(path: str) -> Encoder:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``SLICE_BYTES``, as flat bytes and bounds."""
-    data, bounds = flat_texts(texts)
+    """Runs of whole texts of about ``SLICE_BYTES``, as flat bytes and bounds. Only one run is copied at a time."""
+    bounds = np.r_[0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)]
     low = 0
-    while low < len(bounds) - 1:
+    while low < len(texts):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + SLICE_BYTES, "right")) - 1)
-        part = np.zeros(bounds[high] - bounds[low] + 8, np.uint8)
-        part[:-8] = data[bounds[low] : bounds[high]]
-        yield part, bounds[low : high + 1] - bounds[low]
+        yield flat_texts(texts.slice(low, high - low))
         low = high
 
 

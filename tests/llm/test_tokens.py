@@ -1,6 +1,7 @@
 """Token ids, their files, totals and packing."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -30,6 +31,18 @@ def test_ids_are_those_of_the_tokenizer(ids_of):
     assert found == [ids_of(t) for t in texts]
 
 
+def test_remembered_pieces_take_little_memory():
+    texts = pa.array([" ".join(f"{i:x}" for i in range(low, low + 1000)) for low in range(1_000_000, 1_200_000, 1000)])  # made up for the test
+    encoder = Encoder(default_tokenizer())
+    tracemalloc.start()
+    try:
+        assert encoder.lengths(texts).min() >= 1000
+        encoder.lengths(texts)
+        assert len(encoder.known) >= 200_000 and tracemalloc.get_traced_memory()[0] < 60 * len(encoder.known)
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_texts, no_docs, ids_of):
     start, want = 0, []
     for i, text in sorted(odd_texts):
