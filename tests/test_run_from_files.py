@@ -60,6 +60,18 @@ def test_place_files_among_other_columns(spark, tmp_path):
         ("gas stations_87abc.csv", 0, 'Fuel "and"\n\nmore, ', "X+1", None), ("gas stations_87abc.csv", 1, "Pump", "X+2", None)]
 
 
+def test_place_files_are_parsed_once(spark, tmp_path):
+    folder = tmp_path / "my places"
+    (folder / "year=2020").mkdir(parents=True)
+    (folder / "year=2020" / "banks_87abc.csv").write_text("name\nFiled away\n")
+    with pytest.raises(FileNotFoundError):
+        files.read_place_files(spark, str(folder))
+    (folder / "hotels_87abc.csv").write_text("name\nInn\n")
+    got = files.read_place_files(spark, str(folder))
+    (folder / "hotels_87abc.csv").unlink()
+    assert [r.name for r in got.collect()] == ["Inn"]
+
+
 def test_run_from_files(spark, data_root, tmp_path):
     """Made-up places and buildings in a pilot's cells, in files of several forms."""
     data = f"{data_root}/sf0.001"
